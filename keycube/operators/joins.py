@@ -1,0 +1,30 @@
+"""Joins against dimension tables with a checked broadcast.
+
+A dimension is broadcast only after its row count is measured and found
+under ``max_rows``; a larger one falls back to a shuffle join, where adaptive
+execution splits skewed keys (one client id may carry a large share of all
+records).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound for a broadcast dimension: client files hold thousands of
+# rows, so a million leaves a wide margin while staying far below executor
+# memory even with wide rows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Measure the dimension: stop counting as soon as the bound is passed."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` to a dimension, broadcasting it only when it is small."""
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)

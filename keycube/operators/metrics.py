@@ -21,7 +21,7 @@ from keycube.operators.cube import (ACCOUNT_FAMILY, COIN_FAMILY, GAME_FAMILY, PA
                                     Family, count_members, distinct_members, expand_cells)
 from keycube.operators.enrich import (GAME_CODES, LOGGED_COLUMNS, REGISTRATION_CODES,
                                       SIGNIN_CODES, enrich, live_metric_records)
-from keycube.operators.parse import ACCOUNT, COIN, GAME, PAYMENT, parse_log
+from keycube.operators.parse import ACCOUNT, COIN, GAME, MONEY, PAYMENT, parse_log
 from keycube.sources.bus import BUS_POSITION
 
 USER_METRICS: dict[str, Family] = {

@@ -76,8 +76,11 @@ def _needed() -> Column:
 def classify(bus: DataFrame) -> DataFrame:
     """Every bus row with its parsed fields, ``status`` (``ok``, ``reject`` or
     ``other``) and the reject ``reason``. Copies are not removed here."""
+    # The split array comes out of a one-element explode: filters on fields
+    # of a generator's output stay above it, so each line is split once
+    # instead of once per field reference of a pushed-down predicate.
     split = bus.select(*BUS_POSITION, "received_at", "line",
-                       split_fields(strip_nul("line")).alias("f"))
+                       F.explode(F.array(split_fields(strip_nul("line")))).alias("f"))
     n = F.size("f")
     base = split.select(
         "*",

@@ -137,7 +137,10 @@ def parse_log(bus: DataFrame, columns: list[str] | None = None,
     keep = list(dict.fromkeys([*BUS_POSITION, *cols])) if dedupe else cols
     rows = rows.select(*keep)
     if dedupe:
-        rows = rows.dropDuplicates(BUS_POSITION).select(*cols)
+        # Copies of a bus record are identical rows, so a distinct over the
+        # projected row is a de-duplication by position; it plans as a hash
+        # aggregate (no sort) that combines map-side.
+        rows = rows.distinct().select(*cols)
     return rows
 
 
@@ -146,4 +149,4 @@ def log_rejects(bus: DataFrame) -> DataFrame:
     be parsed, with the first failing reason and the stored line unchanged."""
     return (classify(bus).where(F.col("status") == "reject")
             .select(*REJECT_COLUMNS)
-            .dropDuplicates(BUS_POSITION))
+            .distinct())

@@ -34,6 +34,6 @@ def read_bus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(bus: DataFrame) -> DataFrame:
-    """One row per bus position. Copies are identical rows, so any survivor
-    is the record; the aggregation combines map-side before the shuffle."""
-    return bus.dropDuplicates(BUS_POSITION)
+    """One row per bus position. Copies are identical rows, so a distinct
+    over whole rows removes them; it combines map-side before the shuffle."""
+    return bus.distinct()

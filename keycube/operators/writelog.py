@@ -16,7 +16,9 @@ accepted. For keys whose commands never move the expiry and never ``set``
 outcome follows from a few aggregates: the snapshot kind holds until the
 snapshot expiry, after which the first valid command fixes the kind for
 good. Only the remaining keys go through a per-key fold over small
-``(seq, time, op, ttl)`` tuples in ``applyInPandas``.
+``(seq, time, op, ttl)`` tuples: rows are hash-partitioned by key and
+sorted by sequence, and one ``mapInPandas`` loop per partition replays its
+keys one after another.
 
 Element level: the final elements of every live key come from aggregations
 over the accepted commands of its final generation: last write per hash
@@ -84,53 +86,95 @@ def snapshot_keys(elements: DataFrame) -> DataFrame:
 
 # --- key level: the per-key fold ---------------------------------------------------
 
-def _fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one key's commands (and its snapshot state) in seq order."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    kind, exp, gen = None, None, 0
-    rows = []
-    db, key = pdf["db"].iloc[0], pdf["key"].iloc[0]
-    for r in pdf.itertuples(index=False):
-        if r.seq < 0:
-            kind = r.dump_kind
-            exp = None if pd.isna(r.dump_exp_us) else int(r.dump_exp_us)
-            continue
-        t = int(r.t_us)
-        if kind is not None and exp is not None and t >= exp:
-            kind, exp = None, None
-        op, ttl = r.op, int(r.ttl_s)
-        accepted, reason, creates = True, None, False
-        if op == "set":
-            gen += 1
-            creates = True
-            kind, exp = "string", (t + ttl * MICROS if ttl > 0 else None)
-        elif op == "expire":
-            if kind is not None:
-                exp = t + ttl * MICROS
-        else:
-            want = OP_KIND[op]
-            if kind is not None and kind != want:
-                accepted, reason = False, "wrong_kind"
-            elif not r.num_ok:
-                accepted, reason = False, "not_a_number"
-            else:
-                if kind is None:
-                    gen += 1
-                    creates = True
-                    kind, exp = want, None
-                if op in TTL_OPS and ttl > 0:
-                    exp = t + ttl * MICROS
-        rows.append((db, key, int(r.seq), accepted, reason, gen if accepted else None, creates,
-                     None, None, None))
-    rows.append((db, key, None, None, None, None, None, kind, exp, gen))
-    out = pd.DataFrame(rows, columns=[f.name for f in DECISION_SCHEMA.fields])
-    for name in ("seq", "gen", "final_exp_us", "final_gen"):
-        out[name] = out[name].astype("Int64")
-    for name in ("accepted", "creates"):
-        out[name] = out[name].astype("boolean")
+def _decision_frame(cols: dict[str, list]) -> pd.DataFrame:
+    out = pd.DataFrame({
+        "db": pd.array(cols["db"], dtype="Int32"), "key": cols["key"],
+        "seq": pd.array(cols["seq"], dtype="Int64"),
+        "accepted": pd.array(cols["accepted"], dtype="boolean"), "reason": cols["reason"],
+        "gen": pd.array(cols["gen"], dtype="Int64"),
+        "creates": pd.array(cols["creates"], dtype="boolean"),
+        "final_kind": cols["final_kind"],
+        "final_exp_us": pd.array(cols["final_exp_us"], dtype="Int64"),
+        "final_gen": pd.array(cols["final_gen"], dtype="Int64"),
+    })
     return out
 
 
+def _fold_sorted(batches):
+    """Replay every key of a partition whose rows arrive sorted by
+    (db, key, seq), the snapshot state first (seq -1). State is carried
+    across batch boundaries, so a key may span batches; one Python loop
+    serves the whole partition."""
+    names = [f.name for f in DECISION_SCHEMA.fields]
+    cols = {n: [] for n in names}
+
+    def emit(db, key, seq, accepted, reason, gen, creates, fkind, fexp, fgen):
+        for n, v in zip(names, (db, key, seq, accepted, reason, gen, creates, fkind, fexp,
+                                fgen)):
+            cols[n].append(v)
+
+    cur = None
+    kind = exp = None
+    gen = 0
+    for pdf in batches:
+        dump_exp = pdf["dump_exp_us"].astype("Int64")
+        t_us = pdf["t_us"].astype("Int64")
+        for db, key, seq, t, op, ttl, num_ok, dkind, dexp in zip(
+                pdf["db"], pdf["key"], pdf["seq"], t_us, pdf["op"], pdf["ttl_s"],
+                pdf["num_ok"], pdf["dump_kind"], dump_exp):
+            if cur != (db, key):
+                if cur is not None:
+                    emit(cur[0], cur[1], None, None, None, None, None, kind, exp, gen)
+                cur = (db, key)
+                kind, exp, gen = None, None, 0
+            if seq < 0:
+                kind = dkind
+                exp = None if dexp is pd.NA else int(dexp)
+                continue
+            t = int(t)
+            if kind is not None and exp is not None and t >= exp:
+                kind, exp = None, None
+            ttl = int(ttl)
+            accepted, reason, creates = True, None, False
+            if op == "set":
+                gen += 1
+                creates = True
+                kind, exp = "string", (t + ttl * MICROS if ttl > 0 else None)
+            elif op == "expire":
+                if kind is not None:
+                    exp = t + ttl * MICROS
+            else:
+                want = OP_KIND[op]
+                if kind is not None and kind != want:
+                    accepted, reason = False, "wrong_kind"
+                elif not num_ok:
+                    accepted, reason = False, "not_a_number"
+                else:
+                    if kind is None:
+                        gen += 1
+                        creates = True
+                        kind, exp = want, None
+                    if op in TTL_OPS and ttl > 0:
+                        exp = t + ttl * MICROS
+            emit(db, key, int(seq), accepted, reason, gen if accepted else None, creates,
+                 None, None, None)
+        if len(cols["db"]) >= 10_000:
+            yield _decision_frame(cols)
+            cols = {n: [] for n in names}
+    if cur is not None:
+        emit(cur[0], cur[1], None, None, None, None, None, kind, exp, gen)
+    if cols["db"]:
+        yield _decision_frame(cols)
+
+
+def _by_key_sorted(df: DataFrame, order: list[str]) -> DataFrame:
+    """Hash-partition by key with a fixed partition count (so adaptive
+    execution does not fold the Python work into one task) and sort each
+    partition by key and ``order``."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *KEY).sortWithinPartitions(*KEY, *order)
+
+
 def _fold_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
     dump_rows = dump_keys.select(
         *KEY, F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("long").alias("t_us"),
@@ -139,8 +183,8 @@ def _fold_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
     cmd_rows = cmds.select(*KEY, "seq", "t_us", "op", "ttl_s", "num_ok",
                            F.lit(None).cast("string").alias("dump_kind"),
                            F.lit(None).cast("long").alias("dump_exp_us"))
-    return dump_rows.unionByName(cmd_rows).groupBy(*KEY).applyInPandas(_fold_key,
-                                                                       DECISION_SCHEMA)
+    rows = _by_key_sorted(dump_rows.unionByName(cmd_rows), ["seq"])
+    return rows.mapInPandas(_fold_sorted, DECISION_SCHEMA)
 
 
 # --- key level: keys whose kind and expiry follow from aggregates --------------------
@@ -339,20 +383,41 @@ LIST_ITEM_SCHEMA = T.StructType([
 ])
 
 
-def _replay_list(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One list's final generation replayed in order (snapshot items first)."""
-    db, key = pdf["db"].iloc[0], pdf["key"].iloc[0]
-    snap = pdf[pdf["seq"] < 0].sort_values("pos")
-    items = list(snap["value"])
-    for r in pdf[pdf["seq"] >= 0].sort_values("seq").itertuples(index=False):
-        if r.op == "rpush":
-            items.append(r.value)
-        else:
-            items.insert(0, r.value)
-            if not pd.isna(r.cap) and int(r.cap) > 0:
-                del items[int(r.cap):]
-    return pd.DataFrame({"db": [db] * len(items), "key": [key] * len(items),
-                         "pos": list(range(len(items))), "value": items})
+def _replay_lists(batches):
+    """Replay the final generation of each list of a partition, rows sorted
+    by (db, key, seq, pos) with snapshot items (seq -1) first."""
+    out = {"db": [], "key": [], "pos": [], "value": []}
+
+    def flush(cur, items):
+        out["db"].extend([cur[0]] * len(items))
+        out["key"].extend([cur[1]] * len(items))
+        out["pos"].extend(range(len(items)))
+        out["value"].extend(items)
+
+    cur, items = None, []
+    for pdf in batches:
+        cap = pdf["cap"].astype("Int64")
+        for db, key, seq, op, value, c in zip(pdf["db"], pdf["key"], pdf["seq"], pdf["op"],
+                                              pdf["value"], cap):
+            if cur != (db, key):
+                if cur is not None:
+                    flush(cur, items)
+                cur, items = (db, key), []
+            if seq < 0 or op == "rpush":
+                items.append(value)
+            else:
+                items.insert(0, value)
+                if c is not pd.NA and int(c) > 0:
+                    del items[int(c):]
+        if len(out["db"]) >= 10_000:
+            yield pd.DataFrame({"db": pd.array(out["db"], dtype="Int32"), "key": out["key"],
+                                "pos": pd.array(out["pos"], dtype="Int64"), "value": out["value"]})
+            out = {"db": [], "key": [], "pos": [], "value": []}
+    if cur is not None:
+        flush(cur, items)
+    if out["db"]:
+        yield pd.DataFrame({"db": pd.array(out["db"], dtype="Int32"), "key": out["key"],
+                            "pos": pd.array(out["pos"], dtype="Int64"), "value": out["value"]})
 
 
 def _lists(elements, decided, live) -> DataFrame:
@@ -364,8 +429,8 @@ def _lists(elements, decided, live) -> DataFrame:
     capped_keys = (cmds.where((F.col("op") == "lpush") & (F.col("cap") > 0))
                    .select(*KEY).distinct())
     rows = cmds.withColumn("pos", F.lit(None).cast("long")).unionByName(snap)
-    replayed = (rows.join(capped_keys, KEY, "left_semi")
-                .groupBy(*KEY).applyInPandas(_replay_list, LIST_ITEM_SCHEMA))
+    replayed = _by_key_sorted(rows.join(capped_keys, KEY, "left_semi"), ["seq", "pos"]) \
+        .mapInPandas(_replay_lists, LIST_ITEM_SCHEMA)
     plain = rows.join(capped_keys, KEY, "left_anti")
     # Without caps: head pushes (newest first), then snapshot items, then
     # tail pushes in order.

@@ -36,7 +36,8 @@ def word_count_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts stored as all five collection kinds, then read back from
     the written element table."""
     path = os.path.join(new_run_dir(spark, "word_count_collections"), "elements")
-    write_elements(W.word_count_elements(_tokens(spark, tables_dir)), path)
+    documents = tables.table(spark, tables_dir, "documents").select("doc_id", "text")
+    write_elements(W.word_count_elements(documents), path)
     return read_elements(spark, path).select("kind", "key", "field", "pos", "value", "score")
 
 

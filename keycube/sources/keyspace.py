@@ -55,10 +55,10 @@ def live_keyspace(elements: DataFrame, as_of: dt.datetime | Column) -> DataFrame
 
 
 def write_elements(elements: DataFrame, path: str) -> None:
-    """Store an element table partitioned by kind and sorted by key, so key
-    predicates skip row groups. Range partitioning on the full element
-    identity splits even a single huge collection over many tasks."""
+    """Store an element table partitioned by kind, each file sorted by key so
+    key predicates skip row groups. Every task writes its own rows: a huge
+    collection stays spread over the tasks that produced it, and no extra
+    pass over the input is needed to plan the write."""
     (elements.select(*ELEMENT_COLUMNS)
-     .repartitionByRange("kind", "db", "key", "field", "pos")
      .sortWithinPartitions("kind", "db", "key", "field", "pos")
      .write.mode("errorifexists").partitionBy("kind").parquet(path))

@@ -31,15 +31,23 @@ TEXTS = [(1, "The the  THE_1 café\nnaïve"), (2, None), (3, "...!!"), (4, ""),
 def test_tokens_brute_force(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     got = [(r.doc_id, r.idx, r.word) for r in W.tokens(docs).collect()]
+    counts = {r.doc_id: r.n for r in docs.select("doc_id", W.token_count(F.col("text"))
+                                                   .alias("n")).collect()}
     want = []
     for doc_id, text in TEXTS:
         for i, w in enumerate(t for t in re.split(r"[^A-Za-z0-9_]+", text or "") if t):
             want.append((doc_id, i, w))
     assert sorted(got) == sorted(want)
+    for doc_id, _ in TEXTS:
+        assert counts[doc_id] == len([w for w in want if w[0] == doc_id])
 
 
 def test_global_positions_dense(spark):
     docs = spark.createDataFrame([(i * 700_001, "a b c " * (i % 4)) for i in range(40)],
                                  "doc_id long, text string")
-    rows = W.global_positions(W.tokens(docs)).orderBy("doc_id", "idx").collect()
+    rows = W.global_positions(docs).orderBy("doc_id", "idx").collect()
     assert [r.pos for r in rows] == list(range(len(rows)))
+    counts = {r.doc_id: r.n for r in docs.select("doc_id", W.token_count(F.col("text"))
+                                                   .alias("n")).collect()}
+    for doc_id, text in [(r.doc_id, r.text) for r in docs.collect()]:
+        assert counts[doc_id] == len([t for t in re.split(r"[^A-Za-z0-9_]+", text or "") if t])

@@ -36,16 +36,17 @@ def live_metric_records() -> Column:
 
 
 def enrich(records: DataFrame, clients: DataFrame,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           on: list[str] | None = None) -> DataFrame:
     """Join records to client rows and overwrite the five client fields.
 
     ``records`` need the logged columns; extra columns are carried along.
     ``clients`` has ``client_id``, ``line_no`` and the overwritten fields
-    (plus any extra columns, e.g. ``client_version``).
+    (plus any extra columns, e.g. ``client_version``). ``on`` adds join
+    keys, e.g. the client file version.
     """
+    on = on or ["client_id"]
     kept = [c for c in records.columns if c not in OVERWRITTEN]
-    dim_cols = ["client_id", "line_no", *OVERWRITTEN,
-                *[c for c in clients.columns if c not in ("client_id", "line_no", *OVERWRITTEN,
-                                                           "label")]]
-    return join_dimension(records.select(*kept), clients.select(*dim_cols), "client_id",
+    dim_cols = list(dict.fromkeys([*on, "line_no", *OVERWRITTEN]))
+    return join_dimension(records.select(*kept), clients.select(*dim_cols), on,
                           "inner", max_broadcast_rows)

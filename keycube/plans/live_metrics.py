@@ -266,3 +266,18 @@ SELECT db, key, member,
        CASE WHEN db <> 40 THEN max(max(received_at)) OVER (PARTITION BY db, key)
                                + INTERVAL 172800 SECOND END AS expire_at
 FROM keyed GROUP BY db, key, member"""
+
+DAILY_CELL_RETENTION_SQL = with_ctes(PARSED_RECORDS_CTE, LATEST_CLIENTS_CTE, ENRICHED_CTE) + """,
+cells AS (""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS metric, * FROM ("
+    + cells_sql(f"(SELECT * FROM enriched WHERE metric = '{m}' "
+                "AND received_at <= TIMESTAMPTZ '2026-03-20 00:00:00+00')", dims, masks,
+                ["user_id", "received_at"], _USER_DIMS) + ")"
+    for m, dims, masks in [("signin", _ACCOUNT, list(ACCOUNT_FAMILY.masks)),
+                           ("registration", _ACCOUNT, list(ACCOUNT_FAMILY.masks)),
+                           ("game", _GAME, list(GAME_FAMILY.masks))]) + """)
+SELECT metric, event_date, mask, platform, product, game, channel, nick, client_id,
+       count(DISTINCT user_id) AS users, max(received_at) + INTERVAL 48 HOUR AS expires_at
+FROM cells WHERE event_date IS NOT NULL
+GROUP BY ALL
+HAVING max(received_at) + INTERVAL 48 HOUR > TIMESTAMPTZ '2026-03-20 00:00:00+00'"""

@@ -72,6 +72,12 @@ def live_records(bus: DataFrame, clients: DataFrame, dedupe: bool = False,
     return enrich(records, clients).withColumn("metric", user_metric_name())
 
 
+def live_records_of(records: DataFrame, clients: DataFrame) -> DataFrame:
+    """The same from already parsed records."""
+    rows = records.where(live_metric_records()).select(*LOGGED_COLUMNS)
+    return enrich(rows, clients).withColumn("metric", user_metric_name())
+
+
 def user_cells(enriched: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Enriched records expanded into their daily and all-time cells."""
     return expand_cells(enriched, USER_METRICS, USER_DIMS,
@@ -108,26 +114,36 @@ def payment_records(bus: DataFrame, dedupe: bool, extra: list[str] | None = None
                      dedupe=dedupe)
 
 
-def paying_users(bus: DataFrame) -> DataFrame:
-    cells = expand_cells(payment_records(bus, dedupe=False), PAYMENT_FAMILY, PAYMENT_DIMS,
-                         carry=["user_id"])
+def paying_users_of(payments: DataFrame) -> DataFrame:
+    cells = expand_cells(payments, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["user_id"])
     return count_members(distinct_members(cells, PAYMENT_CELL, "user_id"),
                          PAYMENT_CELL, "user_id", "users")
 
 
-def payment_count(bus: DataFrame) -> DataFrame:
-    cells = expand_cells(payment_records(bus, dedupe=False), PAYMENT_FAMILY, PAYMENT_DIMS,
-                         carry=["order_id"])
+def payment_count_of(payments: DataFrame) -> DataFrame:
+    cells = expand_cells(payments, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["order_id"])
     return count_members(distinct_members(cells, PAYMENT_CELL, "order_id"),
                          PAYMENT_CELL, "order_id", "orders")
 
 
-def payment_sum(bus: DataFrame) -> DataFrame:
-    cells = expand_cells(payment_records(bus, dedupe=True), PAYMENT_FAMILY, PAYMENT_DIMS,
-                         carry=["amount"])
+def payment_sum_of(payments: DataFrame) -> DataFrame:
+    """Revenue per cell; ``payments`` must hold each bus record once."""
+    cells = expand_cells(payments, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["amount"])
     return cells.groupBy(*PAYMENT_CELL).agg(F.sum("amount").alias("revenue"))
 
 
+def paying_users(bus: DataFrame) -> DataFrame:
+    return paying_users_of(payment_records(bus, dedupe=False))
+
+
+def payment_count(bus: DataFrame) -> DataFrame:
+    return payment_count_of(payment_records(bus, dedupe=False))
+
+
+def payment_sum(bus: DataFrame) -> DataFrame:
+    return payment_sum_of(payment_records(bus, dedupe=True))
+
+
 # --- coins --------------------------------------------------------------------
 
 def coin_filter() -> Column:
@@ -149,28 +165,32 @@ def latest_order() -> Column:
     return F.struct("ts", "received_at", *BUS_POSITION)
 
 
-def coin_balance_board(bus: DataFrame) -> DataFrame:
-    recs = coin_records(bus, dedupe=False,
-                        extra=["ts", "received_at", *BUS_POSITION])
-    cells = expand_cells(recs, COIN_FAMILY, COIN_DIMS,
+def coin_balance_board_of(coins: DataFrame) -> DataFrame:
+    cells = expand_cells(coins, COIN_FAMILY, COIN_DIMS,
                          carry=["user_id", "balance", "ts", "received_at", *BUS_POSITION])
     return (cells.groupBy(*COIN_CELL, "user_id")
             .agg(F.max_by("balance", latest_order()).alias("balance")))
 
 
-def _coin_sum(bus: DataFrame, positive: bool, name: str) -> DataFrame:
-    recs = coin_records(bus, dedupe=True)
-    recs = recs.where(F.col("delta") > 0 if positive else F.col("delta") < 0)
+def coin_sum_of(coins: DataFrame, positive: bool, name: str) -> DataFrame:
+    """Gains (positive deltas) or spends (negative deltas) per user and cell;
+    ``coins`` must hold each bus record once."""
+    recs = coins.where(F.col("delta") > 0 if positive else F.col("delta") < 0)
     cells = expand_cells(recs, COIN_FAMILY, COIN_DIMS, carry=["user_id", "delta"])
     return cells.groupBy(*COIN_CELL, "user_id").agg(F.sum("delta").alias(name))
 
 
+def coin_balance_board(bus: DataFrame) -> DataFrame:
+    return coin_balance_board_of(coin_records(bus, dedupe=False,
+                                              extra=["ts", "received_at", *BUS_POSITION]))
+
+
 def coin_gain_board(bus: DataFrame) -> DataFrame:
-    return _coin_sum(bus, True, "gain")
+    return coin_sum_of(coin_records(bus, dedupe=True), True, "gain")
 
 
 def coin_spend_board(bus: DataFrame) -> DataFrame:
-    return _coin_sum(bus, False, "spend")
+    return coin_sum_of(coin_records(bus, dedupe=True), False, "spend")
 
 
 def top_k_per_cell(board: DataFrame, cell: list[str], score: str, k: int,

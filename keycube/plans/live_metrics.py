@@ -19,6 +19,7 @@ from keycube.operators.enrich import ENRICHED_COLUMNS
 from keycube.operators.parse import log_rejects as reject_rows
 from keycube.operators.parse import parse_log
 from keycube.plans import tables
+from keycube.plans.staging import stage_records, staged_records
 from keycube.plans.sql_text import (ENRICHED_CTE, LATEST_CLIENTS_CTE, PARSED_RECORDS_CTE,
                                     cells_sql, with_ctes)
 from keycube.session import new_run_dir
@@ -92,13 +93,13 @@ def _single(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
 
 def run_live_user_metrics(spark: SparkSession, bus: DataFrame, clients: DataFrame,
                           out_dir: str) -> dict[str, str]:
-    """The batch job: write rejects, cell membership and cell counts under
-    ``out_dir`` (a fresh folder). Counts are computed from the written
-    membership table, which also cuts the lineage. Re-running on the same
-    input writes the same rows."""
-    paths = {name: os.path.join(out_dir, name) for name in ("rejects", "members", "counts")}
-    reject_rows(bus).write.mode("errorifexists").parquet(paths["rejects"])
-    enriched = M.live_records(bus, clients, dedupe=False)
+    """The batch job: parse the bus once into ``out_dir`` (records and
+    rejects with reasons), then write cell membership and cell counts there.
+    Counts are computed from the written membership table, which also cuts
+    the lineage. Re-running on the same input writes the same rows."""
+    paths = {name: os.path.join(out_dir, name) for name in ("members", "counts")}
+    paths["parsed"] = stage_records(bus, out_dir)
+    enriched = M.live_records_of(staged_records(spark, paths["parsed"]), clients)
     (M.user_cell_members(enriched).write.mode("errorifexists")
      .partitionBy("metric").parquet(paths["members"]))
     members = spark.read.parquet(paths["members"])

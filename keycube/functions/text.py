@@ -26,13 +26,16 @@ def col_(c: str | Column) -> Column:
 
 
 def strip_nul(c: str | Column) -> Column:
-    """Remove every NUL character."""
-    return F.translate(col_(c), NUL, "")
+    """Remove every NUL character (lines without one are passed through
+    after a byte search, without being rebuilt)."""
+    c = col_(c)
+    return F.when(F.instr(c, NUL) > 0, F.replace(c, F.lit(NUL), F.lit(""))).otherwise(c)
 
 
 def drop_trailing_empty(c: str | Column, sep: str = "\t") -> Column:
-    """Drop empty fields at the end of a separated line (Java ``split`` rule)."""
-    return F.regexp_replace(col_(c), "(" + sep + r")+\z", "")
+    """Drop empty fields at the end of a separated line (Java ``split``
+    rule): trailing separators are trimmed, nothing else."""
+    return F.rtrim(col_(c), F.lit(sep))
 
 
 def split_fields(c: str | Column, sep: str = "\t") -> Column:

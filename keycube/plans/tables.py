@@ -15,8 +15,20 @@ def path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread the rows of a scan that yields fewer splits than half the
+    cores (one unsplittable file) before CPU-heavy parsing. A large input
+    already scans in many more splits than there are cores and is left as
+    it is, so this never adds a shuffle at scale."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def bus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_bus(spark, path(tables_dir, "game_log"))
+    return spread_small_scan(read_bus(spark, path(tables_dir, "game_log")))
 
 
 def client_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +37,7 @@ def client_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path(tables_dir, name))
+
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_small_scan(table(spark, tables_dir, "documents").select("doc_id", "text"))

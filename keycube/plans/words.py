@@ -15,7 +15,7 @@ from keycube.sources.keyspace import read_elements, write_elements
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.tokens(tables.table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return W.tokens(tables.documents(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def word_count_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts stored as all five collection kinds, then read back from
     the written element table."""
     path = os.path.join(new_run_dir(spark, "word_count_collections"), "elements")
-    documents = tables.table(spark, tables_dir, "documents").select("doc_id", "text")
-    write_elements(W.word_count_elements(documents), path)
+    write_elements(W.word_count_elements(tables.documents(spark, tables_dir)), path)
     return read_elements(spark, path).select("kind", "key", "field", "pos", "value", "score")
 
 

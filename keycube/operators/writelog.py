@@ -25,6 +25,8 @@ over the accepted commands of its final generation: last write per hash
 field, set unions, the last ``zadd`` plus later increments per member, a base
 value plus increments per counter. List positions come from windows; only a
 list whose final generation has a capped ``lpush`` is replayed per key.
+Ranks use fixed-width buckets of the order value, so no window orders a
+whole collection in one task.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keycube.functions.text import is_float_text
+from keycube.operators.ranking import bucketed_rank
 
 # Kind written by each collection writer.
 OP_KIND = {"set": "string", "incrbyfloat": "string", "hset": "hash", "zadd": "zset",
@@ -170,9 +173,15 @@ def _fold_sorted(batches):
 def _by_key_sorted(df: DataFrame, order: list[str]) -> DataFrame:
     """Hash-partition by key with a fixed partition count (so adaptive
     execution does not fold the Python work into one task) and sort each
-    partition by key and ``order``."""
+    partition by key and ``order``.
+
+    The shuffle key is a hash column computed here, which no upstream
+    operator can claim to satisfy: a union of inputs that are each
+    partitioned by key would otherwise let the planner drop the shuffle
+    while a key's rows still sit in different partitions."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *KEY).sortWithinPartitions(*KEY, *order)
+    return (df.withColumn("_part", F.xxhash64(*KEY)).repartition(n, "_part")
+            .sortWithinPartitions(*KEY, *order).drop("_part"))
 
 
 def _fold_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
@@ -437,14 +446,16 @@ def _lists(elements, decided, live) -> DataFrame:
     n_head = plain.where(F.col("op") == "lpush").groupBy(*KEY).agg(F.count(F.lit(1)).alias("_h"))
     n_snap = plain.where(F.col("op") == "snapshot").groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_s"))
-    by_key = Window.partitionBy(*KEY, "op")
-    ranked = plain.withColumn(
-        "_r", F.row_number().over(by_key.orderBy(F.col("seq"), F.col("pos"))) - 1)
+    # Rank among the key's pushes of one side (by seq) or its snapshot items
+    # (by pos), in buckets, so one enormous list is ranked by many tasks.
+    plain = plain.withColumn("_order", F.when(F.col("op") == "snapshot", F.col("pos"))
+                             .otherwise(F.col("seq")))
+    ranked = bucketed_rank(plain, [*KEY, "op"], "_order", "_rank")
     ranked = ranked.join(n_head, KEY, "left").join(n_snap, KEY, "left")
     h, s = F.coalesce("_h", F.lit(0)), F.coalesce("_s", F.lit(0))
-    pos = (F.when(F.col("op") == "lpush", h - 1 - F.col("_r"))
-            .when(F.col("op") == "snapshot", h + F.col("_r"))
-            .otherwise(h + s + F.col("_r")))
+    pos = (F.when(F.col("op") == "lpush", h - 1 - F.col("_rank"))
+            .when(F.col("op") == "snapshot", h + F.col("_rank"))
+            .otherwise(h + s + F.col("_rank")))
     positioned = ranked.select(*KEY, pos.cast("long").alias("pos"), "value")
     return positioned.unionByName(replayed).select(
         *KEY, F.lit("list").alias("kind"), F.lit(None).cast("string").alias("field"), "pos",

@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A union of key-partitioned inputs may otherwise report their
+    # partitioning as its own; the jobs also guard against this in code.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 OUTPUT_DIR_CONF = "keycube.output.dir"

@@ -90,6 +90,34 @@ def store_import(spark: SparkSession, endpoints: list[str], dbs: list[int],
     return keys.mapInPandas(fetch, ELEMENT_SCHEMA).select(*ELEMENT_COLUMNS)
 
 
+def export_commands(elements: DataFrame) -> DataFrame:
+    """The commands an export sends, as a table: per key a ``del`` (step 0),
+    one write per element (list items at step pos + 1, in order; other kinds
+    at step 1) and an ``expireat`` for keys with an expiry (last step).
+    Computed with column expressions only, so it can be inspected, stored or
+    compared before anything is published."""
+    e = elements.select(*ELEMENT_COLUMNS)
+    op = (F.when(F.col("kind") == "string", F.lit("set"))
+           .when(F.col("kind") == "hash", F.lit("hset"))
+           .when(F.col("kind") == "list", F.lit("rpush"))
+           .when(F.col("kind") == "set", F.lit("sadd"))
+           .when(F.col("kind") == "zset", F.lit("zadd")))
+    writes = e.select("db", "key", F.when(F.col("kind") == "list", F.col("pos") + 1)
+                      .otherwise(F.lit(1)).cast("long").alias("step"), op.alias("op"),
+                      "field", "value", "score")
+    keys = e.groupBy("db", "key").agg(F.max("pos").alias("_last"),
+                                      F.max(F.unix_timestamp("expire_at")).alias("_exp"))
+    dels = keys.select("db", "key", F.lit(0).cast("long").alias("step"), F.lit("del").alias("op"),
+                       F.lit(None).cast("string").alias("field"),
+                       F.lit(None).cast("string").alias("value"),
+                       F.lit(None).cast("double").alias("score"))
+    expiry = keys.where(F.col("_exp").isNotNull()).select(
+        "db", "key", (F.coalesce("_last", F.lit(0)) + 2).cast("long").alias("step"),
+        F.lit("expireat").alias("op"), F.lit(None).cast("string").alias("field"),
+        F.col("_exp").cast("string").alias("value"), F.lit(None).cast("double").alias("score"))
+    return dels.unionByName(writes).unionByName(expiry)
+
+
 def _commands(rows: pd.DataFrame) -> list[tuple]:
     cmds = []
     for r in rows.itertuples(index=False):

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keycube.connect.store import export_commands
 from keycube.operators import writelog as WL
 from keycube.plans import tables
 from keycube.session import ensure_checkpoint_dir, new_run_dir
@@ -133,6 +134,13 @@ def apply_write_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_elements(spark, paths["snapshot"]).select(*ELEMENT_COLUMNS)
 
 
+def store_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commands that publish the merged snapshot to a live store (see
+    ``keycube.connect.store.store_export``, which sends them through a
+    client): per key a delete, its elements in order and its expiry."""
+    return export_commands(apply_write_log(spark, tables_dir))
+
+
 def write_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commands of the log that cannot apply, with the reason."""
     elements, commands = _inputs(spark, tables_dir)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 import os
 
-from keycube.connect.store import store_export, store_import
+from keycube.connect.store import export_commands, store_export, store_import
 from keycube.functions.glob import parse_glob
 
 
@@ -72,3 +72,16 @@ def test_export_sends_each_key_once_in_order(spark, scratch_dir):
     lists = [c for c in sent if c[2] == "l"]
     assert lists == [["del", 0, "l"], ["rpush", 0, "l", "a"], ["rpush", 0, "l", "b"]]
     assert ["set", 0, "s", "v"] in sent and ["zadd", 2, "z", "m", 1.5] in sent
+
+
+def test_export_commands_table(spark):
+    rows = [(0, "l", "list", None, 1, "b", None, None), (0, "l", "list", None, 0, "a", None, None),
+            (0, "s", "string", None, None, "v", None, "2026-04-07 00:00:00")]
+    df = spark.createDataFrame(rows, "db int, key string, kind string, field string, pos long, "
+                                     "value string, score double, expire_at string")
+    df = df.withColumn("expire_at", df["expire_at"].cast("timestamp"))
+    got = sorted((r.key, r.step, r.op, r.value) for r in export_commands(df).collect())
+    assert [g for g in got if g[0] == "l"] == [("l", 0, "del", None), ("l", 1, "rpush", "a"),
+                                               ("l", 2, "rpush", "b")]
+    s = [g for g in got if g[0] == "s"]
+    assert [g[2] for g in s] == ["del", "set", "expireat"]

@@ -113,6 +113,10 @@ def _anchors(value: Column, width: int) -> Column:
     return F.transform(F.element_at(table, (syndrome + 1).cast("int")), lambda o: value.bitwiseXOR(o))
 
 
+def _in_block(block: int, anchors: Column) -> Column:
+    return F.transform(anchors, lambda a: F.struct(F.lit(block).alias("block"), a.alias("anchor")))
+
+
 def at_anchors(prints: DataFrame, max_bits: int) -> DataFrame:
     """(block, anchor, fp): each fingerprint at every anchor it may be compared at."""
     shift, copies = 0, []
@@ -121,7 +125,7 @@ def at_anchors(prints: DataFrame, max_bits: int) -> DataFrame:
         if width < 64:
             value = value.bitwiseAND(F.lit((1 << width) - 1))
         anchors = _anchors(value, width) if threshold else F.array(value)
-        copies.append(F.transform(anchors, lambda a, b=block: F.struct(F.lit(b).alias("block"), a.alias("anchor"))))
+        copies.append(_in_block(block, anchors))
         shift += width
     return prints.select("fp", F.explode(F.concat(*copies)).alias("at")).select("at.block", "at.anchor", "fp")
 

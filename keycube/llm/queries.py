@@ -6,11 +6,64 @@ table and returns digests (checksums, counts, ids) of what it did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycube.llm import contamination, simhash
+from keycube.llm import contamination, language, quality, sharding, simhash, toxicity
 from keycube.plans.tables import table
+from keycube.session import new_run_dir
+
+
+# Documents of one remainder are held out from training, to measure the models.
+HELD_OUT_TOXICITY, HELD_OUT_QUALITY, HELD_OUT_LANGUAGE = (3, 1), (5, 0), (4, 2)
+SHARDS = 8
+
+
+def held_out(fold: tuple[int, int]) -> Column:
+    """Whether a document belongs to the (divisor, remainder) kept from training."""
+    divisor, remainder = fold
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor == remainder, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; 0.7 and more counts as toxic."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(~held_out(HELD_OUT_TOXICITY))
+    scored = docs.select("doc_id", held_out(HELD_OUT_TOXICITY).alias("held_out"),
+                         toxicity.toxicity(toxicity.fit(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document; 0.3 and more counts as good."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(~held_out(HELD_OUT_QUALITY))
+    scored = docs.select("doc_id", held_out(HELD_OUT_QUALITY).alias("held_out"),
+                         quality.quality(quality.fit(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    net = language.fit(docs.where(~held_out(HELD_OUT_LANGUAGE)))
+    found = docs.select("doc_id", held_out(HELD_OUT_LANGUAGE).alias("held_out"), language.language(net).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents dealt to shards of nearly equal size, and their place there."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    docs = docs.withColumn("virtual_slot", sharding.virtual_slot("doc_id", "text_crc32"))
+    versions = sharding.SlotMap(spark, new_run_dir(spark, "shard_map"))
+    versions.write(1, sharding.deal_slots(sharding.slot_sizes(docs), SHARDS))
+    placed = sharding.place_records(docs, versions.read(1), ["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+                         "virtual_slot")
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

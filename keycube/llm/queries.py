@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycube.llm import contamination, language, quality, sharding, simhash, toxicity
+from keycube.llm import contamination, language, passages, quality, sharding, simhash, toxicity
 from keycube.plans.tables import table
 from keycube.session import new_run_dir
 
@@ -83,3 +83,12 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = passages.repeated_passages(docs)
+    n_removed = F.aggregate("repeats.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "repeats.n_words", n_removed.alias("n_removed"),
+                        F.sha2(passages.kept_words("text", F.col("repeats.spans")), 256).alias("kept_sha256"))

@@ -6,10 +6,12 @@ table and returns digests (checksums, counts, ids) of what it did.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycube.llm import contamination, language, passages, quality, sharding, simhash, toxicity
+from keycube.llm import contamination, language, packing, passages, quality, sharding, simhash, toxicity
 from keycube.plans.tables import table
 from keycube.session import new_run_dir
 
@@ -92,3 +94,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_removed = F.aggregate("repeats.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.select("doc_id", "repeats.n_words", n_removed.alias("n_removed"),
                         F.sha2(passages.kept_words("text", F.col("repeats.spans")), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed_documents(table(spark, tables_dir, "documents"), tokenizer_file, with_ids=False).drop("ids")

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycube.llm import contamination, language, packing, passages, quality, sharding, simhash, toxicity
+from keycube.llm import (contamination, language, neighbours, packing, passages, quality, repeats, sharding,
+                         simhash, toxicity)
 from keycube.plans.tables import table
 from keycube.session import new_run_dir
 
@@ -100,3 +101,19 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.packed_documents(table(spark, tables_dir, "documents"), tokenizer_file, with_ids=False).drop("ids")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    found = neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), lambda i: i % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document occurs elsewhere in strings of 400 bytes."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeats.repeated_strings(docs)
+    n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        n_removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
+                        F.sha2(repeats.kept_bytes("text", "repeats"), 256).alias("kept_sha256"))

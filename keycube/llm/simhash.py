@@ -31,9 +31,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from keycube.llm.components import connected_components
+from keycube.llm.staging import free_names
 from keycube.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -192,15 +194,39 @@ def near_links(prints: DataFrame, max_bits: int, cell_rows: int = CELL_ROWS) ->
             .mapInArrow(_compare(max_bits), "high long, low long"))
 
 
+def rooted_fingerprints(docs: DataFrame, id_col: str, text: str, shingle: int,
+                        max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(id, text_key, fp) of each document, and (fp, root) of each fingerprint:
+    linked fingerprints have one root."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
+                         fingerprint(text, shingle).alias("fp")).checkpoint()
+    prints = marked.select("fp").distinct()
+    groups = connected_components(near_links(prints, max_bits))
+    return marked, prints.join(groups, prints.fp == groups.node, "left").select("fp", F.coalesce("component", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """(id, fp, component): each document's fingerprint and the smallest id in
     its group of near-duplicates."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select(F.col(id_col).alias("id"), fingerprint(text, shingle).alias("fp")).checkpoint()
-    prints = marked.groupBy("fp").agg(F.min("id").alias("first_id"))
-    groups = connected_components(near_links(prints.select("fp"), max_bits))
-    rooted = (prints.join(groups, prints.fp == groups.node, "left")
-              .select("fp", "first_id", F.coalesce("component", "fp").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component"))
-    return marked.join(rooted.join(least, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+    marked, roots = rooted_fingerprints(docs, id_col, text, shingle, max_bits)
+    # Ids are reduced to one per fingerprint before they meet at a root.
+    first = marked.groupBy("fp").agg(F.min("id").alias("first")).join(roots, "fp")
+    least = first.groupBy("root").agg(F.min("first").alias("component"))
+    return marked.join(roots.join(least, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 4,
+                         max_bits: int = 4) -> DataFrame:
+    """One document of each group, that with the smallest id (one without an
+    id only if none has one); columns unchanged."""
+    marked, roots = rooted_fingerprints(docs, id_col, text, shingle, max_bits)
+    order = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first")
+    first = marked.groupBy("fp").agg(order).join(roots, "fp")
+    kept = first.groupBy("root").agg(F.min("first").alias("first")).select("first.id", "first.text_key")
+    key, turn = free_names(docs, "text_key", "turn")
+    keyed = docs.withColumn(key, F.xxhash64(text))
+    found = keyed.join(kept, keyed[id_col].eqNullSafe(kept.id) & (keyed[key] == kept.text_key), "left_semi")
+    same = W.partitionBy(id_col, key).orderBy(F.lit(0))  # rows with equal id and text
+    return found.withColumn(turn, F.row_number().over(same)).where(F.col(turn) == 1).drop(key, turn)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from keycube.llm.simhash import at_anchors, block_widths, near_duplicates, near_links, simhash
+from keycube.llm.simhash import (at_anchors, block_widths, drop_near_duplicates, near_duplicates, near_links,
+                                 simhash)
 
 
 def plain_simhash(text, width):
@@ -72,3 +73,14 @@ def test_groups_of_documents(spark):
     found = {(r.id, r.component) for r in near_duplicates(docs).collect()}
     assert found == {(9, 4), (4, 4), (None, 4), (7, 7), (1, 1), (2, 1), (3, 1)}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    body = " ".join(f"word{i}" for i in range(400))
+    rows = [(9, body), (4, body + " more"), (4, body + " more"), (7, "quite another text " * 9), (None, body),
+            (None, "first without an id"), (None, "second one, also without"), (3, None), (2, "")]
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], "doc_id long, text string, turn int, id int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, (r.text or "")[:6]) for r in kept.collect()), key=str)
+    assert found == [(2, ""), (4, "word0 "), (7, "quite "), (None, "first "), (None, "second")]

@@ -102,7 +102,8 @@ def export_commands(elements: DataFrame) -> DataFrame:
            .when(F.col("kind") == "list", F.lit("rpush"))
            .when(F.col("kind") == "set", F.lit("sadd"))
            .when(F.col("kind") == "zset", F.lit("zadd")))
-    writes = e.select("db", "key", F.when(F.col("kind") == "list", F.col("pos") + 1)
+    sent = e.where((F.col("kind") != "zset") | F.col("score").isNotNull())
+    writes = sent.select("db", "key", F.when(F.col("kind") == "list", F.col("pos") + 1)
                       .otherwise(F.lit(1)).cast("long").alias("step"), op.alias("op"),
                       "field", "value", "score")
     keys = e.groupBy("db", "key").agg(F.max("pos").alias("_last"),
@@ -118,21 +119,18 @@ def export_commands(elements: DataFrame) -> DataFrame:
     return dels.unionByName(writes).unionByName(expiry)
 
 
-def _commands(rows: pd.DataFrame) -> list[tuple]:
-    cmds = []
-    for r in rows.itertuples(index=False):
-        db, key, kind = int(r.db), r.key, r.kind
-        if kind == "string":
-            cmds.append(("set", db, key, r.value))
-        elif kind == "hash":
-            cmds.append(("hset", db, key, r.field, r.value))
-        elif kind == "list":
-            cmds.append(("rpush", db, key, r.value))
-        elif kind == "set":
-            cmds.append(("sadd", db, key, r.field))
-        elif kind == "zset":
-            cmds.append(("zadd", db, key, r.field, float(r.score)))
-    return cmds
+def _command(row) -> tuple | None:
+    """The write of one element; a sorted-set member without a score has none
+    and is left out."""
+    if row.kind == "string":
+        return ("set", row.db, row.key, row.value)
+    if row.kind == "hash":
+        return ("hset", row.db, row.key, row.field, row.value)
+    if row.kind == "list":
+        return ("rpush", row.db, row.key, row.value)
+    if row.kind == "set":
+        return ("sadd", row.db, row.key, row.field)
+    return ("zadd", row.db, row.key, row.field, row.score) if row.score is not None else None
 
 
 def store_export(elements: DataFrame, endpoint_of: Callable[[int, str], str],
@@ -168,7 +166,9 @@ def store_export(elements: DataFrame, endpoint_of: Callable[[int, str], str],
                             ("expireat", last.db, last.key, int(last.expire_s)))
                     current = (row.db, row.key)
                     pending.setdefault(endpoint, []).append(("del", row.db, row.key))
-                pending[endpoint].extend(_commands(pd.DataFrame([row.asDict()])))
+                command = _command(row)
+                if command:
+                    pending[endpoint].append(command)
                 last = row
                 flush(endpoint)
             if last is not None and last.expire_s is not None:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keycube.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from keycube.operators.parse import ACCOUNT, GAME
 
 # Event codes of the live metrics: sign-in, registration and game entry.
@@ -35,10 +34,10 @@ def live_metric_records() -> Column:
             | ((F.col("rec_type") == GAME) & F.col("event_code").isin(*GAME_CODES)))
 
 
-def enrich(records: DataFrame, clients: DataFrame,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-           on: list[str] | None = None) -> DataFrame:
+def enrich(records: DataFrame, clients: DataFrame, on: list[str] | None = None) -> DataFrame:
     """Join records to client rows and overwrite the five client fields.
+    Adaptive execution broadcasts the clients if their bytes allow it, and
+    splits skewed clients otherwise.
 
     ``records`` need the logged columns; extra columns are carried along.
     ``clients`` has ``client_id``, ``line_no`` and the overwritten fields
@@ -48,5 +47,4 @@ def enrich(records: DataFrame, clients: DataFrame,
     on = on or ["client_id"]
     kept = [c for c in records.columns if c not in OVERWRITTEN]
     dim_cols = list(dict.fromkeys([*on, "line_no", *OVERWRITTEN]))
-    return join_dimension(records.select(*kept), clients.select(*dim_cols), on,
-                          "inner", max_broadcast_rows)
+    return records.select(*kept).join(clients.select(*dim_cols), on)

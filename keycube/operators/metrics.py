@@ -85,8 +85,11 @@ def user_cells(enriched: DataFrame, carry: list[str] | None = None) -> DataFrame
 
 
 def user_cell_members(enriched: DataFrame) -> DataFrame:
-    """Distinct users of every cell of the three live metrics."""
-    return distinct_members(user_cells(enriched), USER_CELL, "user_id")
+    """Distinct users of every cell of the three live metrics. Records are
+    first reduced to one per day, dimensions and user, since each row becomes
+    10 to 14 cell rows."""
+    seen = enriched.select("metric", "event_date", *USER_DIMS, "user_id").distinct()
+    return distinct_members(user_cells(seen), USER_CELL, "user_id")
 
 
 def user_cell_counts(members: DataFrame) -> DataFrame:
@@ -114,21 +117,27 @@ def payment_records(bus: DataFrame, dedupe: bool, extra: list[str] | None = None
                      dedupe=dedupe)
 
 
+# Each payment becomes 40 cell rows, so payments are first reduced to one row
+# per day, dimensions and item.
+
 def paying_users_of(payments: DataFrame) -> DataFrame:
-    cells = expand_cells(payments, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["user_id"])
+    seen = payments.select("event_date", *PAYMENT_DIMS, "user_id").distinct()
+    cells = expand_cells(seen, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["user_id"])
     return count_members(distinct_members(cells, PAYMENT_CELL, "user_id"),
                          PAYMENT_CELL, "user_id", "users")
 
 
 def payment_count_of(payments: DataFrame) -> DataFrame:
-    cells = expand_cells(payments, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["order_id"])
+    seen = payments.select("event_date", *PAYMENT_DIMS, "order_id").distinct()
+    cells = expand_cells(seen, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["order_id"])
     return count_members(distinct_members(cells, PAYMENT_CELL, "order_id"),
                          PAYMENT_CELL, "order_id", "orders")
 
 
 def payment_sum_of(payments: DataFrame) -> DataFrame:
     """Revenue per cell; ``payments`` must hold each bus record once."""
-    cells = expand_cells(payments, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["amount"])
+    summed = payments.groupBy("event_date", *PAYMENT_DIMS).agg(F.sum("amount").alias("amount"))
+    cells = expand_cells(summed, PAYMENT_FAMILY, PAYMENT_DIMS, carry=["amount"])
     return cells.groupBy(*PAYMENT_CELL).agg(F.sum("amount").alias("revenue"))
 
 
@@ -176,6 +185,7 @@ def coin_sum_of(coins: DataFrame, positive: bool, name: str) -> DataFrame:
     """Gains (positive deltas) or spends (negative deltas) per user and cell;
     ``coins`` must hold each bus record once."""
     recs = coins.where(F.col("delta") > 0 if positive else F.col("delta") < 0)
+    recs = recs.groupBy("event_date", *COIN_DIMS, "user_id").agg(F.sum("delta").alias("delta"))
     cells = expand_cells(recs, COIN_FAMILY, COIN_DIMS, carry=["user_id", "delta"])
     return cells.groupBy(*COIN_CELL, "user_id").agg(F.sum("delta").alias(name))
 

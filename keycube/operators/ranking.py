@@ -1,27 +1,37 @@
 """Dense ranks within groups without ordering a whole group in one task.
 
-Rows are cut into fixed-width buckets of the order value; a window ranks
-rows inside each (group, bucket), and the sizes of a group's earlier
-buckets (one row per bucket) are summed with a second, small window. A
-group holding a third of all rows is then ranked by many tasks.
+Rows are cut into a fixed number of buckets between the smallest and the
+largest order value; a window ranks rows inside each (group, bucket), and the
+sizes of a group's earlier buckets (one row per bucket) are summed with a
+second, small window. A group holding a third of all rows is then ranked by
+many tasks, whatever the values look like.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_WIDTH = 1 << 20
+BUCKETS = 4096
+
+
+def value_bucket(df: DataFrame, order: str, buckets: int = BUCKETS) -> Column:
+    """Number of the value range, 0 to ``buckets``, that a row's ``order``
+    value falls into; greater values never fall into smaller buckets."""
+    # As doubles, because the distance of two 64-bit values may not fit 64 bits.
+    value = F.col(order).cast("double")
+    low = df.select(F.min(value)).scalar()
+    high = df.select(F.max(value)).scalar()
+    return F.floor((value - low) / F.greatest(high - low, F.lit(1.0)) * buckets)
 
 
 def bucketed_rank(df: DataFrame, group: list[str], order: str, name: str = "rank",
-                  width: int = DEFAULT_WIDTH, tie: str | None = None) -> DataFrame:
+                  tie: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Add ``name``: the 0-based rank of each row within ``group`` by
-    ``order`` (a non-negative integer column; ``tie`` breaks equal values).
-    ``name`` must not start with an underscore."""
-    b = F.floor(F.col(order) / width)
+    ``order`` (an integer column; ``tie`` breaks equal values). ``name`` must
+    not start with an underscore."""
     ordered = [F.col(order)] + ([F.col(tie)] if tie else [])
-    with_b = df.withColumn("_bucket", b)
+    with_b = df.withColumn("_bucket", value_bucket(df, order, buckets))
     in_bucket = Window.partitionBy(*group, "_bucket").orderBy(*ordered)
     ranked = with_b.select(
         "*", (F.row_number().over(in_bucket) - 1).alias("_r"),
@@ -34,4 +44,3 @@ def bucketed_rank(df: DataFrame, group: list[str], order: str, name: str = "rank
     return (ranked.join(before, [*group, "_bucket"])
             .withColumn(name, (F.col("_before") + F.col("_r")).cast("long"))
             .drop("_bucket", "_r", "_bn", "_before"))
-

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keycube.operators.ranking import value_bucket
+
 SEPARATORS = "[^A-Za-z0-9_]+"
 TOKEN = "[A-Za-z0-9_]+"
 
-# Width of the doc-id buckets used to number tokens globally: prefix sums run
-# inside a bucket, and only one subtotal per bucket is summed across buckets.
-OFFSET_BUCKET_WIDTH = 1 << 20
-
 
 def _edge(c: Column, first: bool) -> Column:
     """1 when the text starts (or ends) with a separator, which leaves one
@@ -59,11 +57,11 @@ def doc_offsets(documents: DataFrame, text: str = "text", doc: str = "doc_id") -
     """Per document: the number of tokens in all documents with a smaller id.
 
     Token counts come from one projection over the documents. Running sums
-    are taken inside fixed-width doc-id buckets, and bucket subtotals (one
+    are taken inside doc-id ranges, and bucket subtotals (one
     row per bucket) get their own running sum, so no step orders every
     document in one task."""
     per_doc = documents.select(F.col(doc).alias("doc_id"), token_count(F.col(text)).alias("_n"))
-    per_doc = per_doc.withColumn("_bucket", F.floor(F.col("doc_id") / OFFSET_BUCKET_WIDTH))
+    per_doc = per_doc.withColumn("_bucket", value_bucket(documents, doc))
     in_bucket = Window.partitionBy("_bucket").orderBy("doc_id")
     per_doc = per_doc.select(
         "doc_id", "_bucket", (F.sum("_n").over(in_bucket) - F.col("_n")).alias("_before_in_bucket"),

@@ -24,6 +24,7 @@ from keycube.plans.sql_text import (ENRICHED_CTE, LATEST_CLIENTS_CTE, PARSED_REC
                                     cells_sql, with_ctes)
 from keycube.session import new_run_dir
 from keycube.sources.clients import read_client_file as client_rows
+from keycube.sources.keyspace import ELEMENT_SCHEMA, read_elements, write_elements
 
 UTC = dt.timezone.utc
 # Time at which the retention report looks at the daily cells.
@@ -138,26 +139,39 @@ def legacy_db():
 
 def with_key_expiry(rows: DataFrame, last_col: str) -> DataFrame:
     """Stamp ``expire_at`` = greatest ``last_col`` of the row's key + 48 h on
-    daily databases. The per-key maximum is a small aggregate joined back;
-    adaptive execution splits a key that holds many members."""
-    per_key = rows.groupBy("db", "key").agg(F.max(last_col).alias("_key_last"))
+    daily databases. All-time keys, the largest ones, never expire and stay
+    out of the join; adaptive execution splits a daily key with many members."""
+    daily = rows.where(F.col("db") != M.ALL_TIME_DB)
+    per_key = daily.groupBy("db", "key").agg(F.max(last_col).alias("_key_last"))
     ttl = F.expr(f"INTERVAL {M.DAILY_CELL_TTL_SECONDS} SECONDS")
-    return (rows.join(per_key, ["db", "key"])
-            .withColumn("expire_at", F.when(F.col("db") != M.ALL_TIME_DB,
-                                            F.col("_key_last") + ttl))
-            .drop("_key_last"))
+    stamped = (daily.join(per_key, ["db", "key"])
+               .withColumn("expire_at", F.col("_key_last") + ttl).drop("_key_last"))
+    lasting = rows.where(F.col("db") == M.ALL_TIME_DB)
+    return stamped.unionByName(lasting.withColumn("expire_at", F.lit(None).cast("timestamp")))
+
+
+def store_elements(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Write element rows (missing columns are NULL) to a fresh keyspace table
+    and read them back from it."""
+    path = os.path.join(new_run_dir(spark, job), "keyspace")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in ELEMENT_SCHEMA if f.name not in rows.columns}
+    write_elements(rows.withColumns(absent), path)
+    return read_elements(spark, path)
 
 
 def legacy_cell_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell members in the legacy store layout: sets per day-of-month
-    database plus the all-time database, with a 48-hour expiry."""
+    """Cell members in the legacy store layout: sets per day-of-month database
+    plus the all-time database, with a 48-hour expiry, written into a keyspace
+    table."""
     cells = M.user_cells(_enriched(spark, tables_dir, extra=["received_at"]),
                          carry=["received_at"])
     keyed = cells.select(legacy_db().alias("db"),
                          legacy_key(M.USER_METRICS, M.LEGACY_CODES).alias("key"),
-                         F.col("user_id").alias("member"), "received_at")
-    members = keyed.groupBy("db", "key", "member").agg(F.max("received_at").alias("_last"))
-    return with_key_expiry(members, "_last").select("db", "key", "member", "expire_at")
+                         F.col("user_id").alias("field"), "received_at")
+    members = keyed.groupBy("db", "key", "field").agg(F.max("received_at").alias("_last"))
+    sets = with_key_expiry(members, "_last").drop("_last").withColumn("kind", F.lit("set"))
+    stored = store_elements(spark, sets, "legacy_cell_export")
+    return stored.select("db", "key", F.col("field").alias("member"), "expire_at")
 
 
 def daily_cell_retention(spark: SparkSession, tables_dir: str,

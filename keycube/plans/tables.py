@@ -15,20 +15,17 @@ def path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread the rows of a scan that yields fewer splits than half the
-    cores (one unsplittable file) before CPU-heavy parsing. A large input
-    already scans in many more splits than there are cores and is left as
-    it is, so this never adds a shuffle at scale."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+def spread_single_split(df: DataFrame) -> DataFrame:
+    """Deal a table that is read as one split over the cores before its rows
+    are parsed. A split has a bounded size, and larger tables have several and
+    are left as they are."""
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
 def bus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_bus(spark, path(tables_dir, "game_log")))
+    return spread_single_split(read_bus(spark, path(tables_dir, "game_log")))
 
 
 def client_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,4 +37,4 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return spread_single_split(table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -11,16 +11,10 @@ import tempfile
 
 import pytest
 
+from data_dirs import data_root
 from keycube.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 def _worker_path() -> None:
     """Python workers start from the JVM's environment: give them the
     package and the test helpers."""

@@ -1,15 +1,15 @@
-"""The client version in force at receipt, and spreading of single-split
-scans. Client lines and times below are made up for the test."""
+"""The client version in force at receipt, spreading of single-split scans,
+and ranks over value ranges. Client lines and times below are made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from pyspark.sql import functions as F
-
-from keycube.plans.tables import spread_small_scan
+from keycube.operators.ranking import bucketed_rank, value_bucket
+from keycube.plans.tables import spread_single_split
 from keycube.sources.clients import CLIENT_FILE_SCHEMA
-from keycube.streaming.jobs import version_in_force
+from keycube.streaming.jobs import with_version_in_force
 
 UTC = dt.timezone.utc
 
@@ -21,15 +21,23 @@ def test_version_in_force(spark):
          (3, 1, "c1\t1\tl\ta\tch3\tv\tn", t(20))], CLIENT_FILE_SCHEMA)
     recs = spark.createDataFrame([(t(1),), (t(5),), (t(9),), (t(10),), (t(25),)],
                                  "received_at timestamp")
-    got = [r.v for r in recs.select(version_in_force(client_file, F.col("received_at"))
-                                    .alias("v")).orderBy("received_at").collect()]
+    got = [r.client_version for r in
+           with_version_in_force(recs, client_file).orderBy("received_at").collect()]
     assert got == [1, 1, 1, 2, 3]
 
 
-def test_spread_only_small_scans(spark):
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_scan(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_scan(one)
+def test_spread_only_single_splits(spark):
+    two = spark.range(0, 1000, numPartitions=2)
+    assert spread_single_split(two) is two
+    spread = spread_single_split(spark.range(0, 1000, numPartitions=1))
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread.count() == 1000
+
+
+def test_ranks_of_sparse_ids_use_few_buckets(spark):
+    rng = random.Random(1)
+    ids = [rng.randrange(-2**63, 2**63) for _ in range(3000)]
+    df = spark.createDataFrame([(i, "g") for i in ids], "id long, g string")
+    assert df.select(value_bucket(df, "id", 64)).distinct().count() <= 65
+    ranked = bucketed_rank(df, ["g"], "id", buckets=64).orderBy("rank").collect()
+    assert [(r["rank"], r.id) for r in ranked] == list(enumerate(sorted(ids)))

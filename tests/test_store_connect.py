@@ -60,7 +60,7 @@ def test_import_reads_every_endpoint(spark, scratch_dir):
 def test_export_sends_each_key_once_in_order(spark, scratch_dir):
     rows = [(0, "l", "list", None, 1, "b", None, None), (0, "l", "list", None, 0, "a", None, None),
             (0, "s", "string", None, None, "v", None, None),
-            (2, "z", "zset", "m", None, None, 1.5, None)]
+            (2, "z", "zset", "m", None, None, 1.5, None), (2, "z", "zset", "no score", None, None, None, None)]
     df = spark.createDataFrame(rows, "db int, key string, kind string, field string, pos long, "
                                      "value string, score double, expire_at timestamp")
     store_export(df, lambda db, key: "e1", make_factory(scratch_dir))

@@ -33,7 +33,7 @@ def _inputs(spark, tables_dir):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark):
-    from conftest import data_root
+    from data_dirs import data_root
     tables_dir = f"{data_root()}/{request.param}"
     return tables_dir, _inputs(spark, tables_dir)
 

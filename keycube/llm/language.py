@@ -24,10 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from keycube.llm.samples import sample_texts
+
 UNKNOWN = "und"
 # Labelled texts per language that a model is fitted on, and bytes read of each.
 SAMPLE_ROWS = 400
 SAMPLE_BYTES = 4096
+# Languages that a sample has room for.
+LANGUAGES = 100
 WINDOW = 128
 # Windows that advance together; bounds the memory of a step.
 LANES = 4096
@@ -182,11 +186,11 @@ def train(texts: list[str], languages: list[str], hidden: int = 8, steps: int =
 def fit(docs: DataFrame, language: str = "lang", id_col: str = "doc_id", text: str = "text",
         rows: int = SAMPLE_ROWS) -> ByteGru:
     """A network from a bounded sample of labelled texts of each language."""
-    labelled = docs.select(F.col(language).alias("y"), F.col(id_col).alias("id"),
-                           F.substring(text, 1, SAMPLE_BYTES).alias("t")).where("y is not null and t rlike '\\\\p{L}'")
-    order = W.partitionBy("y").orderBy(F.xxhash64("id"), "id", "t")
-    sample = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).orderBy("y", "n").collect()
-    return train([r.t for r in sample], [r.y for r in sample])
+    labelled = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(id_col, F.col(language).alias("y"))
+    order = W.partitionBy("y").orderBy(F.xxhash64(id_col), id_col)
+    chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
+    sample = sample_texts(docs, chosen, LANGUAGES * rows, id_col, text)
+    return train([r.t or "" for r in sample], [r.y for r in sample])
 
 
 def language(net: ByteGru, text: Column | str = "text") -> Column:

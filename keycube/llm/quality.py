@@ -28,9 +28,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Texts of each kind that a model is fitted on, and the longest of them.
-SAMPLE_ROWS = 6_000
-SAMPLE_TEXT_BYTES = 200_000
+from keycube.llm.samples import sample_texts
+
+# Texts of each kind that a model is fitted on.
+SAMPLE_ROWS = 4_000
 
 _LETTERS = re.compile(r"[^\W\d_]")
 _SYMBOLS = re.compile(r"[^\w\s.,;:!?'\"()-]")
@@ -127,13 +128,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
     The table's other rows only count towards the class prior."""
     audited = labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label).alias("y"))
     prior = audited.agg(F.avg("y")).first()[0]
-    order = [F.xxhash64(id_col), id_col]
-    # At most ``rows`` ids are broadcast, so only their texts leave the scan.
-    chosen = audited.where("y = 1").select(id_col).orderBy(*order).limit(rows)
-    texts = docs.select(id_col, F.col(text).alias("t")).where(F.coalesce(F.octet_length("t"), F.lit(0)) <= SAMPLE_TEXT_BYTES)
-    trusted = texts.join(F.broadcast(chosen), id_col).orderBy(*order).limit(rows).collect()
-    share = texts.orderBy(F.xxhash64(F.lit(1), id_col), id_col).limit(rows).collect()
-    return train([r.t for r in trusted], [r.t for r in share], 0.5 if prior is None else prior)
+    trusted = sample_texts(docs, audited.where("y = 1").select(id_col), rows, id_col, text)
+    web = sample_texts(docs, docs.select(id_col), rows, id_col, text, salt=1)
+    return train([r.t for r in trusted], [r.t for r in web], 0.5 if prior is None else prior)
 
 
 def quality(model: QualityModel, text: Column | str = "text") -> Column:

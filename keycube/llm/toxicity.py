@@ -31,9 +31,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents and bytes of each that a model is fitted on.
-SAMPLE_ROWS = 12_000
-SAMPLE_TEXT_BYTES = 200_000
+from keycube.llm.samples import sample_texts
+
+# Labelled documents that a model is fitted on.
+SAMPLE_ROWS = 5_000
 # Log-odds of a sentence that holds no telling word.
 SILENT = -12.0
 
@@ -78,18 +79,25 @@ class ToxicityModel:
         return float(-np.expm1(harmless))
 
 
-def _telling_features(docs: list[set[str]], labels: np.ndarray, max_words: int, min_docs: int,
+def _words_by_sentence(text: str | None) -> list[set[str]]:
+    return [set(_WORD.findall(s.lower())) for s in sentences(text)]
+
+
+def _telling_features(texts: list[str | None], labels: np.ndarray, max_words: int, min_docs: int,
                       min_surprise: float = 3.5) -> list[str]:
     """Features whose share among toxic documents stands out most from chance."""
     toxic, everywhere = Counter(), Counter()
-    for words, label in zip(docs, labels):
-        everywhere.update(words)
-        if label:
-            toxic.update(words)
-    rate = labels.mean()
-    surprise = {w: (toxic[w] - n * rate) / np.sqrt(n * rate * (1 - rate)) for w, n in everywhere.items() if n >= min_docs}
-    telling = [w for w, z in surprise.items() if z >= min_surprise]
-    return sorted(telling, key=lambda w: (-surprise[w], w))[:max_words]
+    for wanted, counts in ((1, toxic), (0, everywhere)):
+        for text, label in zip(texts, labels):
+            if label == wanted:
+                found = set(features(set().union(*_words_by_sentence(text))))
+                counts.update(found if wanted else found & toxic.keys())
+    rate, surprise = labels.mean(), {}
+    for f, n_toxic in toxic.items():
+        n = n_toxic + everywhere[f]
+        surprise[f] = (n_toxic - n * rate) / np.sqrt(n * rate * (1 - rate)) if n >= min_docs else 0
+    telling = [f for f, z in surprise.items() if z >= min_surprise]
+    return sorted(telling, key=lambda f: (-surprise[f], f))[:max_words]
 
 
 def train(texts: list[str | None], labels: list[int], max_words: int = 1000, min_docs: int = 3,
@@ -99,14 +107,13 @@ def train(texts: list[str | None], labels: list[int], max_words: int = 1000, min
     y = np.asarray(labels, float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel(leak=0.999 * float(y.mean()) if len(y) else 0.0)
-    split = [[features(set(_WORD.findall(s.lower()))) for s in sentences(t)] for t in texts]
-    words = _telling_features([set().union(*d) for d in split], y, max_words, min_docs)
+    words = _telling_features(texts, y, max_words, min_docs)
     index = {w: i for i, w in enumerate(words)}
     # Only sentences with a telling word can contribute; one row per such word.
     word_of, sentence_of, doc_of = [], [], []
-    for d, parts in enumerate(split):
-        for part in parts:
-            known = [index[w] for w in part if w in index]
+    for d, text in enumerate(texts):
+        for part in _words_by_sentence(text):
+            known = [index[f] for f in features(part) if f in index]
             if known:
                 word_of += known
                 sentence_of += [len(doc_of)] * len(known)
@@ -133,21 +140,12 @@ def train(texts: list[str | None], labels: list[int], max_words: int = 1000, min
     return ToxicityModel(weights, float(1 / (1 + np.exp(-params[-1]))))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id", text: str = "text",
-                    rows: int = SAMPLE_ROWS) -> list[tuple[str, int]]:
-    """At most ``rows`` labelled texts, chosen by a hash of their id."""
-    chosen = (labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label).alias("y"))
-              .orderBy(F.xxhash64(id_col), id_col, "y").limit(rows))
-    # At most ``rows`` ids are broadcast, so only their texts leave the scan.
-    found = (docs.select(id_col, F.col(text).alias("t")).join(F.broadcast(chosen), id_col)
-             .where(F.octet_length("t") <= SAMPLE_TEXT_BYTES).orderBy(F.xxhash64(id_col), id_col, "y").limit(rows))
-    return [(r.t, r.y) for r in found.select("t", "y").collect()]
-
-
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", **columns: str) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text: str = "text",
+        rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """A model from documents and the table of their 0/1 labels."""
-    sample = labelled_sample(docs, labels, label, **columns)
-    return train([t for t, _ in sample], [y for _, y in sample])
+    known = labels.where(F.col(label).isNotNull()).select(id_col, F.col(label).alias("y"))
+    sample = sample_texts(docs, known, rows, id_col, text)
+    return train([r.t for r in sample], [r.y for r in sample])
 
 
 def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:

@@ -18,6 +18,7 @@ packed like any other; rows that share an id are separate documents.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -52,21 +53,40 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {"": b""}
         joined, apart = self._encode(["a b.\nC", "a", "b.", "C"])[0], self._encode(["a", "b.", "C"])
         self.by_word = joined == b"".join(apart)
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of single words. Plain ones, with or without a final full stop
+        or comma, are encoded in one call and told apart by the tokens that
+        end a word (the mark is a word of its own), which halves the cost."""
+        plain = {w: 1 for w in words if w.isalpha()} | {w: 2 for w in words if w[-1] in ".," and w[:-1].isalpha()}
+        found = {}
+        if plain:
+            ids = np.frombuffer(self._encode([" ".join(plain)])[0], "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == sum(plain.values()):
+                stops = ends[np.cumsum(list(plain.values())) - 1].tolist()
+                found = {w: ids[a:b].tobytes() for w, a, b in zip(plain, [0, *stops], stops)}
+        others = [w for w in words if w not in found]
+        return found | dict(zip(others, self._encode(others)))
+
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word:
             return np.frombuffer(self._encode([text])[0], "<u4")
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {"": b""}
             new = list(set(words) - {""})
         if new:
-            self.known.update(zip(new, self._encode(new)))
+            self.known.update(self._encode_words(new))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 

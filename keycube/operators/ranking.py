@@ -44,3 +44,17 @@ def bucketed_rank(df: DataFrame, group: list[str], order: str, name: str = "rank
     return (ranked.join(before, [*group, "_bucket"])
             .withColumn(name, (F.col("_before") + F.col("_r")).cast("long"))
             .drop("_bucket", "_r", "_bn", "_before"))
+
+
+def running_max(df: DataFrame, group: list[str], order: str, value: Column, name: str,
+                buckets: int = BUCKETS) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the group's rows up to this one
+    by ``order``. Like the ranks, it is taken within value ranges first."""
+    rows = df.withColumns({"_bucket": value_bucket(df, order, buckets), "_value": value})
+    per_bucket = rows.groupBy(*group, "_bucket").agg(F.max("_value").alias("_of_bucket"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*group, "_bucket", F.max("_of_bucket").over(earlier).alias("_before"))
+    within = Window.partitionBy(*group, "_bucket").orderBy(order)
+    return (rows.withColumn("_within", F.max("_value").over(within)).join(per_bucket, [*group, "_bucket"])
+            .withColumn(name, F.greatest("_within", "_before"))
+            .drop("_bucket", "_value", "_within", "_before"))

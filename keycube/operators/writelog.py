@@ -15,18 +15,19 @@ accepted. For keys whose commands never move the expiry and never ``set``
 (for instance a leaderboard that only receives increments, however hot), the
 outcome follows from a few aggregates: the snapshot kind holds until the
 snapshot expiry, after which the first valid command fixes the kind for
-good. Only the remaining keys go through a per-key fold over small
-``(seq, time, op, ttl)`` tuples: rows are hash-partitioned by key and
-sorted by sequence, and one ``mapInPandas`` loop per partition replays its
-keys one after another.
+good. For keys that are only ``set``, the last write decides. The remaining
+keys go through a fold over small ``(seq, time, op, ttl)`` tuples. A ``set``
+makes everything before it irrelevant, so a key's log is cut at each of them
+and the segments, sorted by sequence, are replayed in parallel by one
+``mapInPandas`` loop per partition.
 
 Element level: the final elements of every live key come from aggregations
 over the accepted commands of its final generation: last write per hash
 field, set unions, the last ``zadd`` plus later increments per member, a base
-value plus increments per counter. List positions come from windows; only a
-list whose final generation has a capped ``lpush`` is replayed per key.
-Ranks use fixed-width buckets of the order value, so no window orders a
-whole collection in one task.
+value plus increments per counter. List positions come from ranks, and caps
+from one aggregate per list; only a list with both capped ``lpush`` and
+``rpush`` in its final generation is replayed per key. Ranks are taken within
+value ranges, so no window orders a whole collection in one task.
 """
 
 from __future__ import annotations
@@ -34,12 +35,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keycube.functions.text import is_float_text
-from keycube.operators.ranking import bucketed_rank
+from keycube.operators.ranking import bucketed_rank, running_max
+from keycube.session import ensure_checkpoint_dir
 
 # Kind written by each collection writer.
 OP_KIND = {"set": "string", "incrbyfloat": "string", "hset": "hash", "zadd": "zset",
@@ -104,10 +106,11 @@ def _decision_frame(cols: dict[str, list]) -> pd.DataFrame:
 
 
 def _fold_sorted(batches):
-    """Replay every key of a partition whose rows arrive sorted by
-    (db, key, seq), the snapshot state first (seq -1). State is carried
-    across batch boundaries, so a key may span batches; one Python loop
-    serves the whole partition."""
+    """Replay every log segment of a partition whose rows arrive sorted by
+    (db, key, segment, seq), the snapshot state first (seq -1). State is
+    carried across batch boundaries, so a segment may span batches; one Python
+    loop serves the whole partition. A generation is numbered after the
+    command that created it, so numbers grow from segment to segment."""
     names = [f.name for f in DECISION_SCHEMA.fields]
     cols = {n: [] for n in names}
 
@@ -122,13 +125,13 @@ def _fold_sorted(batches):
     for pdf in batches:
         dump_exp = pdf["dump_exp_us"].astype("Int64")
         t_us = pdf["t_us"].astype("Int64")
-        for db, key, seq, t, op, ttl, num_ok, dkind, dexp in zip(
-                pdf["db"], pdf["key"], pdf["seq"], t_us, pdf["op"], pdf["ttl_s"],
+        for db, key, segment, seq, t, op, ttl, num_ok, dkind, dexp in zip(
+                pdf["db"], pdf["key"], pdf["segment"], pdf["seq"], t_us, pdf["op"], pdf["ttl_s"],
                 pdf["num_ok"], pdf["dump_kind"], dump_exp):
-            if cur != (db, key):
+            if cur != (db, key, segment):
                 if cur is not None:
                     emit(cur[0], cur[1], None, None, None, None, None, kind, exp, gen)
-                cur = (db, key)
+                cur = (db, key, segment)
                 kind, exp, gen = None, None, 0
             if seq < 0:
                 kind = dkind
@@ -140,7 +143,7 @@ def _fold_sorted(batches):
             ttl = int(ttl)
             accepted, reason, creates = True, None, False
             if op == "set":
-                gen += 1
+                gen = int(seq) + 1
                 creates = True
                 kind, exp = "string", (t + ttl * MICROS if ttl > 0 else None)
             elif op == "expire":
@@ -154,7 +157,7 @@ def _fold_sorted(batches):
                     accepted, reason = False, "not_a_number"
                 else:
                     if kind is None:
-                        gen += 1
+                        gen = int(seq) + 1
                         creates = True
                         kind, exp = want, None
                     if op in TTL_OPS and ttl > 0:
@@ -170,7 +173,7 @@ def _fold_sorted(batches):
         yield _decision_frame(cols)
 
 
-def _by_key_sorted(df: DataFrame, order: list[str]) -> DataFrame:
+def _by_key_sorted(df: DataFrame, order: list[str], key: list[str] = KEY) -> DataFrame:
     """Hash-partition by key with a fixed partition count (so adaptive
     execution does not fold the Python work into one task) and sort each
     partition by key and ``order``.
@@ -180,20 +183,42 @@ def _by_key_sorted(df: DataFrame, order: list[str]) -> DataFrame:
     partitioned by key would otherwise let the planner drop the shuffle
     while a key's rows still sit in different partitions."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.withColumn("_part", F.xxhash64(*KEY)).repartition(n, "_part")
-            .sortWithinPartitions(*KEY, *order).drop("_part"))
+    return (df.withColumn("_part", F.xxhash64(*key)).repartition(n, "_part")
+            .sortWithinPartitions(*key, *order).drop("_part"))
 
 
 def _fold_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
+    last_set = F.when(F.col("op") == "set", F.col("seq"))
+    cut = running_max(cmds, KEY, "seq", last_set, "segment")
     dump_rows = dump_keys.select(
-        *KEY, F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("long").alias("t_us"),
-        F.lit(None).cast("string").alias("op"), F.lit(0).alias("ttl_s"),
-        F.lit(True).alias("num_ok"), "dump_kind", "dump_exp_us")
-    cmd_rows = cmds.select(*KEY, "seq", "t_us", "op", "ttl_s", "num_ok",
-                           F.lit(None).cast("string").alias("dump_kind"),
-                           F.lit(None).cast("long").alias("dump_exp_us"))
-    rows = _by_key_sorted(dump_rows.unionByName(cmd_rows), ["seq"])
-    return rows.mapInPandas(_fold_sorted, DECISION_SCHEMA)
+        *KEY, F.lit(-1).cast("long").alias("segment"), F.lit(-1).cast("long").alias("seq"),
+        F.lit(None).cast("long").alias("t_us"), F.lit(None).cast("string").alias("op"),
+        F.lit(0).alias("ttl_s"), F.lit(True).alias("num_ok"), "dump_kind", "dump_exp_us")
+    cmd_rows = cut.select(*KEY, F.coalesce("segment", F.lit(-1)).cast("long").alias("segment"), "seq",
+                          "t_us", "op", "ttl_s", "num_ok",
+                          F.lit(None).cast("string").alias("dump_kind"),
+                          F.lit(None).cast("long").alias("dump_exp_us"))
+    rows = _by_key_sorted(dump_rows.unionByName(cmd_rows), ["seq"], [*KEY, "segment"])
+    folded = rows.mapInPandas(_fold_sorted, DECISION_SCHEMA)
+    # Every segment reports a final state; the last generation's counts.
+    state = F.struct("final_kind", "final_exp_us")
+    finals = (folded.where(F.col("seq").isNull()).groupBy(*KEY)
+              .agg(F.max_by(state, "final_gen").alias("_s"), F.max("final_gen").alias("final_gen")))
+    return folded.where(F.col("seq").isNotNull()).unionByName(
+        finals.select(*KEY, "_s.final_kind", "_s.final_exp_us", "final_gen"), allowMissingColumns=True)
+
+
+# --- key level: keys whose last write decides ----------------------------------------
+
+def _set_decisions(cmds: DataFrame) -> DataFrame:
+    """Keys with no command but ``set``: each is accepted and starts a
+    generation, and the last one leaves its expiry."""
+    decisions = cmds.select(*KEY, "seq", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
+                            (F.col("seq") + 1).alias("gen"), F.lit(True).alias("creates"))
+    expiry = F.when(F.col("ttl_s") > 0, F.col("t_us") + F.col("ttl_s").cast("long") * MICROS)
+    finals = cmds.groupBy(*KEY).agg(F.max_by(F.struct(expiry.alias("e")), "seq")["e"].alias("final_exp_us"),
+                                    (F.max("seq") + 1).alias("final_gen"))
+    return decisions.unionByName(finals.withColumn("final_kind", F.lit("string")), allowMissingColumns=True)
 
 
 # --- key level: keys whose kind and expiry follow from aggregates --------------------
@@ -240,19 +265,22 @@ def key_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
     key; per key (rows with NULL seq): final kind, expiry and generation."""
     complex_flag = (F.col("op").isin("set", "expire")
                     | (F.col("op").isin(*TTL_OPS) & (F.col("ttl_s") > 0)))
-    per_key = cmds.groupBy(*KEY).agg(F.max(complex_flag.cast("int")).alias("_complex"))
-    complex_keys = per_key.where(F.col("_complex") == 1).select(*KEY)
-    simple_keys = per_key.where(F.col("_complex") == 0).select(*KEY)
-    simple = _simple_decisions(cmds.join(simple_keys, KEY, "left_semi"),
-                               dump_keys.join(simple_keys, KEY, "left_semi"))
-    folded = _fold_decisions(cmds.join(complex_keys, KEY, "left_semi"),
-                             dump_keys.join(complex_keys, KEY, "left_semi"))
+    per_key = cmds.groupBy(*KEY).agg(
+        F.when(F.min(F.col("op") == "set"), "set").when(F.max(complex_flag), "fold").otherwise("simple").alias("_way"))
+
+    def going(way: str, df: DataFrame) -> DataFrame:
+        return df.join(per_key.where(F.col("_way") == way).select(*KEY), KEY, "left_semi")
+
+    simple = _simple_decisions(going("simple", cmds), going("simple", dump_keys))
+    folded = _fold_decisions(going("fold", cmds), going("fold", dump_keys))
+    last_set = _set_decisions(going("set", cmds))
     untouched = dump_keys.join(per_key, KEY, "left_anti").select(
         *KEY, F.lit(None).cast("long").alias("seq"), F.lit(None).cast("boolean").alias("accepted"),
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("long").alias("gen"),
         F.lit(None).cast("boolean").alias("creates"), F.col("dump_kind").alias("final_kind"),
         F.col("dump_exp_us").alias("final_exp_us"), F.lit(0).cast("long").alias("final_gen"))
-    return simple.unionByName(folded).unionByName(untouched)
+    return (simple.unionByName(folded).unionByName(untouched)
+            .unionByName(last_set, allowMissingColumns=True))
 
 
 # --- element level -------------------------------------------------------------------
@@ -268,6 +296,30 @@ def _counter_base(elements: DataFrame, cmds: DataFrame, decided: DataFrame) -> D
     return dump.unionByName(created)
 
 
+def _reject_increments(decided: DataFrame, bases: DataFrame) -> DataFrame:
+    """Reject increments of counters whose current value is not a finite
+    number: the generation started from other text, or earlier increments
+    overflowed. Nothing else about the key changes."""
+    counter = [*KEY, "gen"]
+    incr = (F.col("op") == "incrbyfloat") & F.col("accepted")
+    decided = decided.join(bases, counter, "left")
+    bad_base = incr & ~F.col("creates") & ~is_float_text("base")
+    # Only counters whose amounts could overflow together are summed in order.
+    amount = F.when(incr, F.col("value").try_cast("double"))
+    start = F.coalesce(F.col("base").try_cast("double"), F.lit(0.0))
+    at_risk = (decided.where(incr).groupBy(*counter)
+               .agg((F.sum(F.abs(amount)) + F.max(F.abs(start))).alias("_most"))
+               .where(F.col("_most") == float("inf")).select(*counter))
+    before = Window.partitionBy(*counter).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    current = start + F.coalesce(F.sum(amount).over(before), F.lit(0.0))
+    overflowed = (decided.where(incr).join(at_risk, counter, "left_semi").select(*KEY, "seq", current.alias("_now"))
+                  .where(F.abs("_now") == float("inf")).select(*KEY, "seq", F.lit(True).alias("_over")))
+    bad = bad_base | F.col("_over").isNotNull()
+    return (decided.join(overflowed, [*KEY, "seq"], "left")
+            .withColumn("reason", F.when(bad, F.lit("not_a_number")).otherwise(F.col("reason")))
+            .withColumn("accepted", F.col("accepted") & ~bad).drop("base", "_over"))
+
+
 def resolve(elements: DataFrame, commands: DataFrame, ops=ALL_OPS) -> tuple[DataFrame, DataFrame]:
     """Decide every command; returns (decided commands, final key states).
 
@@ -275,24 +327,16 @@ def resolve(elements: DataFrame, commands: DataFrame, ops=ALL_OPS) -> tuple[Data
     and ``creates``. ``finals``: ``db, key, kind, exp_us, gen`` per key."""
     cmds = prepare_commands(commands, ops)
     dump_keys = snapshot_keys(elements)
-    dec = key_decisions(cmds, dump_keys)
+    # Computed once: every command, final state and counter check reads them.
+    ensure_checkpoint_dir(elements.sparkSession)
+    dec = key_decisions(cmds, dump_keys).checkpoint()
     decided = cmds.join(dec.where(F.col("seq").isNotNull())
                         .select(*KEY, "seq", "accepted", "reason", "gen", "creates"), [*KEY, "seq"])
     finals = dec.where(F.col("seq").isNull()).select(
         *KEY, F.col("final_kind").alias("kind"), F.col("final_exp_us").alias("exp_us"),
         F.col("final_gen").alias("gen"))
-    # An increment on a counter whose generation started from non-numeric
-    # text is rejected; nothing else about the key changes.
     if "incrbyfloat" in ops:
-        bases = _counter_base(elements, cmds, decided)
-        incr = F.col("op") == "incrbyfloat"
-        decided = decided.join(bases, [*KEY, "gen"], "left")
-        bad_base = incr & F.col("accepted") & ~F.col("creates") & ~is_float_text("base")
-        decided = (decided
-                   .withColumn("reason", F.when(bad_base, F.lit("not_a_number"))
-                               .otherwise(F.col("reason")))
-                   .withColumn("accepted", F.col("accepted") & ~bad_base)
-                   .drop("base"))
+        decided = _reject_increments(decided, _counter_base(elements, cmds, decided))
     return decided, finals
 
 
@@ -435,14 +479,16 @@ def _lists(elements, decided, live) -> DataFrame:
     snap = _snapshot_elements(elements, live, "list").select(
         *KEY, F.lit(-1).cast("long").alias("seq"), F.lit("snapshot").alias("op"), "value",
         F.lit(None).cast("int").alias("cap"), "pos")
-    capped_keys = (cmds.where((F.col("op") == "lpush") & (F.col("cap") > 0))
-                   .select(*KEY).distinct())
+    capped = (F.col("op") == "lpush") & (F.col("cap") > 0)
+    # Where items also came in at the tail, what a cap removes depends on when.
+    both_ends = (cmds.groupBy(*KEY).agg(F.max(capped).alias("_c"), F.max(F.col("op") == "rpush").alias("_t"))
+                 .where("_c and _t").select(*KEY))
     rows = cmds.withColumn("pos", F.lit(None).cast("long")).unionByName(snap)
-    replayed = _by_key_sorted(rows.join(capped_keys, KEY, "left_semi"), ["seq", "pos"]) \
+    replayed = _by_key_sorted(rows.join(both_ends, KEY, "left_semi"), ["seq", "pos"]) \
         .mapInPandas(_replay_lists, LIST_ITEM_SCHEMA)
-    plain = rows.join(capped_keys, KEY, "left_anti")
-    # Without caps: head pushes (newest first), then snapshot items, then
-    # tail pushes in order.
+    plain = rows.join(both_ends, KEY, "left_anti")
+    # Others hold head pushes (newest first), then snapshot items, then tail
+    # pushes in order.
     n_head = plain.where(F.col("op") == "lpush").groupBy(*KEY).agg(F.count(F.lit(1)).alias("_h"))
     n_snap = plain.where(F.col("op") == "snapshot").groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_s"))
@@ -456,7 +502,12 @@ def _lists(elements, decided, live) -> DataFrame:
     pos = (F.when(F.col("op") == "lpush", h - 1 - F.col("_rank"))
             .when(F.col("op") == "snapshot", h + F.col("_rank"))
             .otherwise(h + s + F.col("_rank")))
-    positioned = ranked.select(*KEY, pos.cast("long").alias("pos"), "value")
+    # Number head pushes 1, 2, ... and snapshot items 0, -1, ...: a push with a
+    # cap leaves the numbers above its own minus the cap.
+    number = F.when(F.col("op") == "lpush", F.col("_rank") + 1).otherwise(-F.col("_rank"))
+    floors = ranked.where(capped).groupBy(*KEY).agg(F.max(number - F.col("cap")).alias("_floor"))
+    kept = ranked.join(floors, KEY, "left").where(F.col("_floor").isNull() | (number > F.col("_floor")))
+    positioned = kept.select(*KEY, pos.cast("long").alias("pos"), "value")
     return positioned.unionByName(replayed).select(
         *KEY, F.lit("list").alias("kind"), F.lit(None).cast("string").alias("field"), "pos",
         "value", F.lit(None).cast("double").alias("score"))

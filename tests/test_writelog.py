@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
+from keycube.operators import writelog as WL
 from keycube.plans import writelog as P
+from keycube.sources.keyspace import ELEMENT_COLUMNS, ELEMENT_SCHEMA
 from writelog_sim import run
 
 R_US = int(P.RESULT_TIME.timestamp() * 1_000_000)
@@ -168,3 +171,55 @@ def test_apply_write_log(spark, case):
             assert _close(float(g[1]), float(value)), k
         else:
             assert g[1] == value, k
+
+
+# --- made-up logs: hot keys, caps and overflows -----------------------------------------
+
+LOG = "seq long, issued_at timestamp, db int, op string, key string, field string, value string, ttl_s int, cap int"
+
+
+def _merged(spark, dump, log, ops):
+    """(live elements, rejects) of the jobs and of the sequential model."""
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    elements = spark.createDataFrame(dump, ELEMENT_SCHEMA)
+    rows = [(i, t0 + dt.timedelta(seconds=i), 0, op, key, None, value, ttl, cap)
+            for i, (op, key, value, ttl, cap) in enumerate(log)]
+    decided, finals = (df.checkpoint() for df in WL.resolve(
+        elements.select(*ELEMENT_COLUMNS), spark.createDataFrame(rows, LOG), ops))
+    out = WL.final_elements(elements.select(*ELEMENT_COLUMNS), decided, finals, t0 + dt.timedelta(days=1)).collect()
+    rejects = sorted(r.seq for r in decided.where("not accepted").collect())
+    model_dump = [dict(key=k, kind=kind, field=f, pos=p, value=v, score=s, expire_us=None, db=db)
+                  for k, kind, f, p, v, s, _, db in dump]
+    cmds = [dict(seq=r[0], t_us=_us(r[1]), db=0, op=r[3], key=r[4], field=r[5], value=r[6], ttl_s=r[7], cap=r[8])
+            for r in rows]
+    store, live = run(model_dump, cmds, ops, _us(t0 + dt.timedelta(days=1)))
+    return out, rejects, live, sorted(r[0] for r in store.rejects)
+
+
+def test_hot_key_with_many_sets(spark):
+    rng = random.Random(3)
+    log = [(rng.choice(["set", "incrbyfloat", "expire", "rpush"]), rng.choice("aab"), str(rng.randrange(9)),
+            rng.choice([0, 0, 2, 90_000]), None) for _ in range(800)]
+    out, rejects, live, expected = _merged(spark, [("a", "string", None, None, "5", None, None, 0)], log, WL.ALL_OPS)
+    assert rejects == expected
+    strings = {r.key: float(r.value) for r in out if r.kind == "string"}
+    assert strings == {k[1]: float(e["data"]) for k, e in live.items() if e["kind"] == "string"}
+
+
+def test_capped_lists(spark):
+    rng = random.Random(4)
+    dump = [(k, "list", None, p, f"{k}{p}", None, None, 0) for k in "abc" for p in range(6)]
+    log = [("lpush" if k != "c" or rng.random() < 0.7 else "rpush", k, str(i), 0, rng.choice([None, 0, 3, 5, 9]))
+           for i, k in enumerate(rng.choices("abcd", k=120))]
+    out, _, live, _ = _merged(spark, dump, log, WL.ALL_OPS)
+    lists = {}
+    for r in sorted((r for r in out if r.kind == "list"), key=lambda r: r.pos):
+        lists.setdefault(r.key, []).append((r.pos, r.value))
+    assert lists == {k[1]: list(enumerate(e["data"])) for k, e in live.items() if e["data"]}
+
+
+def test_overflowed_counter_rejects_increments(spark):
+    log = [("incrbyfloat", "n", v, 0, None) for v in ("1e308", "1e308", "1")]
+    out, rejects, _, expected = _merged(spark, [], log, ("incrbyfloat",))
+    assert rejects == expected == [2]
+    assert [float(r.value) for r in out] == [float("inf")]

@@ -35,6 +35,8 @@ from keycube.llm.staging import stage
 SAMPLE_ROWS, CALIBRATION_ROWS = 50_000, 200
 # Branches of a node, vectors meant for a leaf, and the fewest samples of one.
 BRANCHES, LEAF_ROWS, LEAF_SAMPLES = 16, 1024, 40
+# Answers that a task combines before it sends them on.
+HELD_ANSWERS = 1 << 20
 # Vectors compared at once; fuller leaves are dealt over several cells.
 CELL_ROWS = 8192
 
@@ -125,11 +127,32 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 _FOUND = "query_id long, id long, score double"
 
 
-def _found(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    owners = np.repeat(np.array([r[0] for r in rows], np.int64), [len(r[1]) for r in rows])
-    ids, scores = (np.concatenate([r[i] for r in rows]) if rows else [] for i in (1, 2))
-    return pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores, pa.float64())],
-                                      ["query_id", "id", "score"])
+class Answers:
+    """The best answers that one task has for each query. A query meets several
+    cells in a task, and only the ``k`` best of them all are worth sending."""
+
+    def __init__(self, k: int):
+        self.k, self.rows, self.held = k, [], 0
+
+    def add(self, queries: np.ndarray, found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for query, (ids, scores) in zip(queries, found):
+            self.rows.append((np.full(len(ids), query), ids, scores))
+            self.held += len(ids)
+        if self.held >= HELD_ANSWERS:
+            yield from self.send(HELD_ANSWERS // 2)
+
+    def send(self, above: int = 0) -> Iterator[pa.RecordBatch]:
+        """Combine what is held, and send it if more than ``above`` rows remain."""
+        if self.rows:
+            query, ids, scores = (np.concatenate(c) for c in zip(*self.rows))
+            order = np.lexsort((ids, -scores, query))
+            query, ids, scores = query[order], ids[order], scores[order]
+            first = np.searchsorted(query, query)
+            best = np.arange(len(query)) - first < self.k
+            self.rows, self.held = [(query[best], ids[best], scores[best])], int(best.sum())
+            if self.held > above:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in self.rows[0]], ["query_id", "id", "score"])
+                self.rows, self.held = [], 0
 
 
 def brute_force(vectors: DataFrame, queries: list, k: int) -> DataFrame:
@@ -137,10 +160,12 @@ def brute_force(vectors: DataFrame, queries: list, k: int) -> DataFrame:
     own, wanted = np.array([q.id for q in queries], np.int64), np.array([q.v for q in queries], float)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = Answers(k)
         for batch in batches:
             if len(batch):
                 found = nearest_of(wanted, own, batch["id"].to_numpy(), _matrix(batch["v"]), k)
-                yield _found([(int(q), *f) for q, f in zip(own, found)])
+                yield from answers.add(own, found)
+        yield from answers.send()
 
     return _top(vectors.select("id", "v").mapInArrow(compare, _FOUND), k)
 
@@ -191,7 +216,7 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, recall: float =
                                              ["id", "v", "leaf", "part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
+        current, held, answers = None, [], Answers(k)
         for batch in batches:
             keys = np.stack([batch[c].to_numpy() for c in ("leaf", "part", "asks")])
             cuts = [0, *(np.flatnonzero((np.diff(keys) != 0).any(0)) + 1).tolist(), len(batch)]
@@ -208,7 +233,8 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, recall: float =
                     held = [tuple(np.concatenate(h) for h in zip(*held))]
                     for at in range(0, len(ids), 256):
                         found = nearest_of(vectors[at:at + 256], ids[at:at + 256], *held[0], k)
-                        yield _found([(int(q), *f) for q, f in zip(ids[at:at + 256], found)])
+                        yield from answers.add(ids[at:at + 256], found)
+        yield from answers.send()
 
     asked = queries.select("id", "v").mapInArrow(to_leaves, f"id long, v {v_type}, leaf long, part long")
     count = F.element_at(F.create_map(*[F.lit(x).cast("long") for c in cells.items() for x in c]), F.col("leaf")) if cells else F.lit(1)

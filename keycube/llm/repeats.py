@@ -41,7 +41,7 @@ from keycube.llm.codes import bucket_count, held_earlier, window_codes
 from keycube.llm.staging import free_names, stage
 
 GRAM = 64
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 # Bytes of a text looked at in one step.
 SEGMENT = 1 << 22
 

@@ -15,7 +15,6 @@ Defined results: a null text, or one without a letter, is ``und`` with score
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +35,6 @@ WINDOW = 128
 # Windows that advance together; bounds the memory of a step.
 LANES = 4096
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
@@ -109,7 +106,7 @@ class ByteGru:
 
         waiting = 0
         for i, text in enumerate(texts):
-            if text and self.languages and _LETTER.search(text):
+            if text and self.languages and any(map(str.isalpha, text)):
                 column, size = _windows(np.frombuffer(text.encode(), np.uint8))
                 owners.append(i), columns.append(column), lengths.append(size)
                 waiting += len(size)

@@ -20,7 +20,6 @@ scored like any other; without trusted rows every score is the prior.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

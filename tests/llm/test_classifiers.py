@@ -65,7 +65,7 @@ def test_network_gradients_equal_differences():
 
 def test_language_of_whole_texts():
     net = language.train(["abab " * 60, "cdcd " * 60] * 3, ["x", "y"] * 3, steps=60)
-    found = net.predict(["ab" * 5, "cd" * 40000, None, "", "12 !", "c"])
+    found = net.predict(["ab" * 5, "cd" * 40000, None, "", "12² !", "c"])
     assert [f[0] for f in found] == ["x", "y", "und", "und", "und", "y"]
     mixed = "ab" * 100 + "cd" * 3000  # a prefix would say x
     assert net.predict([mixed])[0][0] == "y"

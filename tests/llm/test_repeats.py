@@ -39,7 +39,7 @@ def test_reach_equals_all_pairs():
 def test_each_string_holds_an_anchor_chosen_by_its_content():
     rng = random.Random(5)
     data = bytes(rng.choices(range(97, 123), k=3000))
-    at, codes = anchors(data * 2, 100)
+    at, _ = anchors(data * 2, 100)
     assert all(any(s <= a <= s + 36 for a in at) for s in range(0, 5901, 7))
     assert set(at[(at > 100) & (at < 2800)] + 3000) <= set(at)
     assert len(anchors(data[:99], 100)[0]) == 0

@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keycube.llm.staging import send_few_texts
+
 # Text that shares one bucket of the code space; bounds the memory of a task.
 BUCKET_BYTES = 256 << 20
 LEAST_BUCKETS = 256
 # Codes packed at once; bounds the memory of the packing task.
-PACK_CODES = 1 << 20
+PACK_CODES = 1 << 18
 
 INDEX, PROBE = 0, 1
 _PACKED = "bucket int, kind int, docs binary, runs binary, codes binary"
@@ -62,6 +64,7 @@ def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
 
 def bucket_count(docs: DataFrame, text: str) -> int:
     """Buckets for a table, a power of two that grows with its text."""
+    send_few_texts(docs)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return 1 << max(LEAST_BUCKETS, total // BUCKET_BYTES).bit_length() - 1
 

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keycube.llm.staging import send_few_texts
+
 # Bytes of test text searched for in one step; bounds the pattern tables.
 BLOCK_BYTES = 1 << 20
 
@@ -133,6 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, text: str
                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with a column ``into``: its number of words, the word spans
     covered by occurrences of test passages, and the ids of their items."""
+    send_few_texts(docs)
     known = items.select(F.col(item_id).cast("string").alias("item"),
                          F.col(item_text).alias("item_text")).where("item_text is not null")
     total = known.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0

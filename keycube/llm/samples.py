@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keycube.llm.staging import send_few_texts
+
 # Longer texts are left out of samples, so a sample's size has a bound.
 TEXT_BYTES = 100_000
 
@@ -14,6 +16,7 @@ def sample_texts(docs: DataFrame, keys: DataFrame, rows: int, id_col: str = "doc
     """Texts ``t`` of at most ``rows`` ids of ``keys``, chosen by a hash of the
     id, with the other columns of ``keys``. An id with several texts or keys
     gives one. Only ids are ordered, and only chosen texts leave the scan."""
+    send_few_texts(docs)
     others = [c for c in keys.columns if c != id_col]
     distinct = keys.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(*[F.min(c).alias(c) for c in others] or [F.count("*")])
     chosen = distinct.select(id_col, *others).orderBy(F.xxhash64(F.lit(salt), id_col), id_col).limit(rows)

@@ -35,7 +35,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from keycube.llm.components import connected_components
-from keycube.llm.staging import free_names
+from keycube.llm.staging import free_names, send_few_texts
 from keycube.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -198,6 +198,7 @@ def rooted_fingerprints(docs: DataFrame, id_col: str, text: str, shingle: int,
                         max_bits: int) -> tuple[DataFrame, DataFrame]:
     """(id, text_key, fp) of each document, and (fp, root) of each fingerprint:
     linked fingerprints have one root."""
+    send_few_texts(docs)
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
                          fingerprint(text, shingle).alias("fp")).checkpoint()

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 
 from keycube.session import new_run_dir
 
+# Whole texts are large rows: so many go to Python at once.
+TEXTS_PER_BATCH = 1000
+
+
+def send_few_texts(df: DataFrame) -> None:
+    """Let the session of ``df`` send texts to Python in small batches, which
+    bounds the memory of every task that reads them."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read back: later steps start from the

@@ -5,12 +5,14 @@ does, the most similar unused documents by BM25 follow until the window is
 full. The document that crosses the window's end is cut there, and its rest
 seeds the next sequence, so no token is lost, repeated or padded.
 
-**Sharded index.** Documents are dealt to shards of about ``SHARD_BYTES`` of
-text by a hash. Each shard is one task: it tokenises its documents, builds an
-inverted index with BM25 weights over their token ids, and retrieves only from
-it, so nothing has to agree on which documents are used across shards. What
-does not fill a last window is cut into sequences whose lengths are powers of
-two, which need no padding either.
+**Sharded index.** Documents are tokenised once, and the counts behind the BM25
+weights are taken over all of them. They are then dealt to shards of about
+``SHARD_BYTES`` of text by content, so that related documents meet wherever they
+stand in the corpus (see ``related``). Each shard is one task: it builds an
+inverted index over token ids and retrieves only from it, so nothing has to
+agree on which documents are used across shards. What does not fill a last
+window is cut into sequences whose lengths are powers of two, which need no
+padding either.
 
 Defined results: a null or empty text has no tokens but its end marker, and is
 packed like any other; rows that share an id are separate documents.
@@ -28,12 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keycube.llm.related import TermCounts, arrays, count_terms, deal_related
+from keycube.llm.staging import send_few_texts, stage
+
 # Text per shard, which one task holds in memory and indexes.
 SHARD_BYTES = 4 << 20
 # Words whose tokens a task remembers.
 CACHED_WORDS = 400_000
-# The usual BM25 constants: saturation of term counts, and weight of length.
-SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 PIECE_SCHEMA = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
                 "sequence_id bigint, `offset` bigint, ids array<int>")
@@ -91,9 +94,10 @@ class WordTokenizer:
 
 
 class Bm25Index:
-    """An inverted index over documents given as arrays of term ids."""
+    """An inverted index over documents given as arrays of term ids. They are
+    the whole corpus unless its ``counts`` are given."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], counts: TermCounts | None = None):
         counted = [np.unique(d, return_counts=True) for d in docs]
         self.terms = [t for t, _ in counted]
         terms, tf = (np.concatenate(c) for c in zip(*counted))
@@ -101,11 +105,10 @@ class Bm25Index:
         order = np.argsort(terms, kind="stable")
         terms, tf, self.postings = terms[order], tf[order], owner[order]
         size = np.array([len(d) for d in docs])
-        df = np.bincount(terms)
-        self.starts = np.append(0, np.cumsum(df))
-        idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * size / size.mean())
-        self.weights = idf[terms] * tf * (SATURATION + 1) / (tf + damping[self.postings])
+        held = np.bincount(terms)
+        self.starts = np.append(0, np.cumsum(held))
+        counts = counts or TermCounts(len(docs), size.mean(), held)
+        self.weights = counts.weights(terms, tf, size[self.postings])
 
     def scores(self, doc: int) -> np.ndarray:
         """Similarity of every document to ``doc``, whose terms are the query."""
@@ -116,11 +119,11 @@ class Bm25Index:
         return np.bincount(self.postings[rows], self.weights[rows], len(self.terms))
 
 
-def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def pack(docs: list[np.ndarray], window: int, counts: TermCounts | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece."""
     if not docs:
         return
-    index, unused = Bm25Index(docs), np.ones(len(docs), bool)
+    index, unused = Bm25Index(docs, counts), np.ones(len(docs), bool)
     left, total = [len(d) for d in docs], sum(len(d) for d in docs)
     sequence, room, offset, ranked, next_seed = 0, 0, 0, iter(()), 0
     doc = None
@@ -151,17 +154,23 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, e
     its sequence, and (unless ``with_ids`` is off) its token ids."""
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
+    n_terms = max(end_id, len(WordTokenizer(spec).ends) - 1) + 1
+    dtype = "<u2" if n_terms <= 1 << 16 else "<u4"
     tokenizers: list[WordTokenizer] = []  # one for each Python worker, once it has work
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not tokenizers:
             tokenizers.append(WordTokenizer(spec))
-        end = np.array([end_id], "<u4")
-        shard = shard.sort_by([("id", "ascending"), ("text", "ascending")])
-        tokens = [np.append(tokenizers[0].encode(t.as_py() or ""), end) for t in shard["text"]]
+        for batch in batches:
+            tokens = [np.append(tokenizers[0].encode(t.as_py() or ""), end_id).astype(dtype).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["size"], pa.array(tokens, pa.binary())], ["id", "size", "tokens"])
+
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("id", "ascending"), ("tokens", "ascending")])
+        tokens = arrays(shard["tokens"], dtype)
         number = shard["shard"][0].as_py()
         rows = []
-        for doc, start, length, sequence, offset in pack(tokens, window):
+        for doc, start, length, sequence, offset in pack(tokens, window, counts):
             ids = tokens[doc][start:start + length]
             rows.append((doc, start, length, zlib.crc32(ids.astype("<u4")), len(tokens[doc]), number << 32 | sequence, offset,
                          ids.astype(np.int32) if with_ids else None))
@@ -170,10 +179,13 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, e
                          pa.array(columns[7], pa.list_(pa.int32()))],
                         names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shards = 1 + total // SHARD_BYTES
-    dealt = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"),
-                        F.pmod(F.xxhash64(id_col, text), F.lit(shards)).alias("shard"))
+    send_few_texts(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    tokenised = (docs.select(F.col(id_col).alias("id"), size.alias("size"), F.col(text).alias("text"))
+                 .mapInArrow(tokenise, f"id {id_type}, size long, tokens binary"))
+    tokenised = stage(tokenised.withColumn("hash", F.xxhash64("id", "tokens")), "tokenised_documents")
+    counts = count_terms(tokenised, n_terms, dtype)
+    dealt = deal_related(tokenised, counts, dtype, SHARD_BYTES)
     pieces = dealt.groupBy("shard").applyInArrow(pack_shard, f"id {id_type}, {PIECE_SCHEMA}")
     return pieces.withColumnRenamed("id", id_col)

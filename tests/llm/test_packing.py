@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from keycube.llm import packing
 from keycube.llm.packing import Bm25Index, WordTokenizer, pack, packed_documents
 
 
@@ -72,3 +73,17 @@ def test_documents_come_back_whole(spark, tokenizer_file):
         assert back[i] == [*tokenizer.encode(text).tolist(), 2]
     assert back[None] == [2]
     assert packed_documents(docs.limit(0), tokenizer_file).count() == 0
+
+
+def test_related_documents_meet_across_shards(spark, tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read()).tokenizer
+    words = sorted(w[:-4] for w in tokenizer.get_vocab() if w.endswith("</w>") and w[:-4].isalpha() and len(w) > 10)
+    rng = np.random.default_rng(2)
+    # Made-up texts: document i draws its words from those of topic i % 20.
+    rows = [(i, " ".join(rng.choice(words[i % 20 * 40:i % 20 * 40 + 40], 60))) for i in range(240)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(len(t) for _, t in rows) // 12)
+    pieces = packed_documents(spark.createDataFrame(rows, "doc_id int, text string"), tokenizer_file, window=256).collect()
+    assert len({p.sequence_id >> 32 for p in pieces}) >= 12
+    topic = {p.sequence_id: p.doc_id % 20 for p in pieces if p.offset == 0}
+    assert np.mean([topic[p.sequence_id] == p.doc_id % 20 for p in pieces if p.offset]) > 0.7

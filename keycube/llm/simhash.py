@@ -144,7 +144,8 @@ def _links_within(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[
             rows = rows[keys[rows] == keys[rows + lag]]
             if not len(rows):
                 break
-            a = rows[np.bitwise_count(prints[rows] ^ prints[rows + lag]) <= max_bits]
+            differ = (prints[rows] ^ prints[rows + lag]).view(np.uint64)  # of signed numbers, numpy counts the bits of |x|
+            a = rows[np.bitwise_count(differ) <= max_bits]
             least[a] = np.minimum(least[a], least[a + lag])
             least[a + lag] = np.minimum(least[a], least[a + lag])
             lag += 1

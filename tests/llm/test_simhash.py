@@ -23,7 +23,7 @@ def groups(prints, max_bits):
     for _ in prints:
         for a in prints:
             for b in prints:
-                if (a ^ b).bit_count() <= max_bits:
+                if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits:
                     root[a] = root[b] = min(root[a], root[b])
     return root
 
@@ -55,8 +55,11 @@ def test_linked_fingerprints_meet(spark, max_bits):
 @pytest.mark.parametrize("cell_rows", [4096, 3])
 def test_links_connect_what_pairs_connect(spark, cell_rows):
     rng = random.Random(7)
-    seeds = [rng.getrandbits(63) for _ in range(4)]
-    prints = list({s ^ sum({1 << rng.randrange(60) for _ in range(rng.randrange(5))}) for s in seeds for _ in range(12)})
+    seeds = [rng.getrandbits(64) for _ in range(4)]
+    near = {s ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(5))}) for s in seeds for _ in range(12)}
+    for alone in (rng.getrandbits(64) for _ in range(20)):  # pairs whose only link differs in the top bit
+        near |= {alone, alone ^ sum(1 << b for b in (63, *rng.sample(range(63), 3)))}
+    prints = [p - (1 << 64) if p >> 63 else p for p in near]  # as signed longs
     links = near_links(spark.createDataFrame([(p,) for p in prints], "fp long"), 4, cell_rows).collect()
     root = {p: p for p in prints}
     for _ in prints:

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycube.llm import (contamination, language, neighbours, packing, passages, quality, repeats, sharding,
-                         simhash, toxicity)
+from keycube.llm import (contamination, language, looping, neighbours, packing, passages, quality, repeats,
+                         sharding, simhash, toxicity)
 from keycube.plans.tables import table
 from keycube.session import new_run_dir
 
@@ -117,3 +117,23 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         n_removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
                         F.sha2(repeats.kept_bytes("text", "repeats"), 256).alias("kept_sha256"))
+
+
+def looping_documents(docs: DataFrame) -> DataFrame:
+    """The runs of each document that repeat one passage, the most repetitive
+    one in detail, and its text with each run cut to a single period."""
+    found = looping.find_loops(docs.select("doc_id", "text"))
+    runs = F.col("loops.runs")
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        ahead = run["length"] * best["period"] > best["length"] * run["period"]  # fractions, compared exactly
+        return F.when(best.isNull() | ahead, run).otherwise(best)
+
+    best = F.aggregate(runs, F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), more_repetitive)
+    line = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.select("doc_id", F.size(runs).cast("long").alias("n_runs"), best.alias("best"),
+                         F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+                         F.sha2("loops.collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))

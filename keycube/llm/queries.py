@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycube.llm import (contamination, language, looping, neighbours, packing, passages, quality, repeats,
-                         sharding, simhash, toxicity)
+                         sharding, simhash, toxicity, whitening)
 from keycube.plans.tables import table
 from keycube.session import new_run_dir
 
@@ -137,3 +137,17 @@ def looping_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_runs", "best.start", "best.length", "best.period",
                     F.expr("1000 * best.length div best.period").alias("exponent_milli"),
                     "runs_sha256", "collapsed_sha256"))
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """The whitened components of vectors of whole numbers in ``embedding``,
+    one row each, with how far the vector lies from the mean and how good the
+    whitening is."""
+    found, model, error = whitening.whitened(vectors.select("vec_id", "embedding"))
+    n, sums = F.lit(model.n).cast("long"), F.lit([int(s) for s in model.sums]).cast("array<bigint>")
+    apart = F.zip_with("embedding", sums, lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, square: total + square)
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    one_each = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+    return one_each.select("vec_id", (F.col("i") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                           F.get(shares, F.col("i")).alias("explained"), F.lit(error).alias("identity_error"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycube.llm import (contamination, language, looping, neighbours, packing, passages, quality, repeats,
+from keycube.llm import (contamination, divergence, language, looping, neighbours, packing, passages, quality, repeats,
                          sharding, simhash, toxicity, whitening)
 from keycube.plans.tables import table
 from keycube.session import new_run_dir
@@ -151,3 +151,14 @@ def whitened_vectors(vectors: DataFrame) -> DataFrame:
     one_each = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
     return one_each.select("vec_id", (F.col("i") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                            F.get(shares, F.col("i")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def usual_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules: enough words, little repetition,
+    and letters and words as their language is usually written."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    judged = divergence.judge(docs, divergence.references(docs)).select("doc_id", "quality.*")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("usual")).alias("kept"),
+                         "class_distance", "word_distance")

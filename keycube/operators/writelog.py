@@ -241,7 +241,7 @@ def _simple_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
                   .when(cr_seq.isNotNull() & (F.col("seq") >= cr_seq), cr_kind))
     reason = (F.when(live_kind.isNotNull() & (live_kind != F.col("op_kind")), F.lit("wrong_kind"))
                .when(~F.col("num_ok"), F.lit("not_a_number")))
-    gen = F.when(F.col("_phase_a"), F.lit(0)).otherwise(F.lit(1)).cast("long")
+    gen = F.when(F.col("_phase_a"), F.lit(0)).otherwise(cr_seq + 1).cast("long")
     decisions = c.select(
         *KEY, "seq", reason.isNull().alias("accepted"), reason.alias("reason"),
         F.when(reason.isNull(), gen).alias("gen"),
@@ -256,7 +256,7 @@ def _simple_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
         F.when(cr_seq.isNotNull(), cr_kind).otherwise(F.col("dump_kind")).alias("final_kind"),
         F.when(cr_seq.isNotNull(), F.lit(None).cast("long"))
          .otherwise(F.col("dump_exp_us")).alias("final_exp_us"),
-        F.when(cr_seq.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("final_gen"))
+        F.coalesce(cr_seq + 1, F.lit(0)).cast("long").alias("final_gen"))
     return decisions.unionByName(finals)
 
 

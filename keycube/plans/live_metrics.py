@@ -264,14 +264,17 @@ _LEGACY_KEY_SQL = (
     + " || ".join(f" '_' || coalesce({d}, '-1')" for d in _GAME)
     + " ELSE " + " || ".join(f"'_' || coalesce({d}, '-1')" for d in _ACCOUNT) + " END")
 
-LEGACY_CELL_EXPORT_SQL = with_ctes(PARSED_RECORDS_CTE, LATEST_CLIENTS_CTE, ENRICHED_CTE) + """,
+# Who wrote to which cell, and when.
+DAILY_CELL_WRITES_SQL = with_ctes(PARSED_RECORDS_CTE, LATEST_CLIENTS_CTE, ENRICHED_CTE) + """,
 cells AS (""" + " UNION ALL ".join(
     f"SELECT '{m}' AS metric, * FROM ("
     + cells_sql(f"(SELECT * FROM enriched WHERE metric = '{m}')", dims, masks,
                 ["user_id", "received_at"], _USER_DIMS) + ")"
     for m, dims, masks in [("signin", _ACCOUNT, list(ACCOUNT_FAMILY.masks)),
                            ("registration", _ACCOUNT, list(ACCOUNT_FAMILY.masks)),
-                           ("game", _GAME, list(GAME_FAMILY.masks))]) + """),
+                           ("game", _GAME, list(GAME_FAMILY.masks))]) + """)"""
+
+LEGACY_CELL_EXPORT_SQL = DAILY_CELL_WRITES_SQL + """,
 keyed AS (
   SELECT coalesce(CAST(day(event_date) AS INTEGER), 40) AS db, """ + _LEGACY_KEY_SQL + """ AS key,
          user_id AS member, received_at

@@ -12,8 +12,10 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def new_attempt() -> str:
@@ -33,11 +35,25 @@ def write_batch(tables: dict[str, DataFrame], out_dir: str, batch_id: int) -> No
     log.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "batches"))
 
 
-def read_batches(spark: SparkSession, out_dir: str, name: str, before: int | None = None) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of this schema, empty if nothing was ever written to it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | str,
+                 before: int | None = None) -> DataFrame:
     """The rows of a table, with their ``batch``; with ``before``, only those
-    of earlier batches."""
-    log = spark.read.schema("batch long, attempt string").parquet(os.path.join(out_dir, "batches"))
+    of earlier batches. There are none if no batch had any rows yet."""
+    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    run = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    log = _read(spark, os.path.join(out_dir, "batches"), T.StructType(run))
     if before is not None:
         log = log.where(F.col("batch") < before)
     last = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return spark.read.parquet(os.path.join(out_dir, name)).join(last, ["batch", "attempt"]).drop("attempt")
+    rows = _read(spark, os.path.join(out_dir, name), T.StructType([*columns.fields, *run]))
+    return rows.join(last, ["batch", "attempt"]).drop("attempt")

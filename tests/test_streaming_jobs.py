@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keycube.operators import metrics as M
 from keycube.sources.bus import BUS_SCHEMA
-from keycube.sources.clients import CLIENT_FILE_SCHEMA
-from keycube.streaming import batches
+from keycube.sources.clients import CLIENT_FILE_SCHEMA, parse_client_lines
+from keycube.streaming import batches, lifetimes
 from keycube.streaming import jobs as J
 from keycube.streaming.replay import land, waves
 from keycube.streaming.sources import bus_stream
@@ -121,4 +121,43 @@ def test_waves_cover_all_rows(spark):
 def test_a_batch_that_runs_again_replaces_its_rows(spark, scratch_dir):
     for batch, rows in ((0, [1, 2]), (1, [3]), (0, [7]), (1, [])):
         batches.write_batch({"t": spark.createDataFrame([(r,) for r in rows], "x int")}, scratch_dir, batch)
-    assert [tuple(r) for r in batches.read_batches(spark, scratch_dir, "t").select("batch", "x").collect()] == [(0, 7)]
+    assert [tuple(r) for r in batches.read_batches(spark, scratch_dir, "t", "x int").select("batch", "x").collect()] == [(0, 7)]
+    assert batches.read_batches(spark, scratch_dir, "other", "x int").count() == 0
+
+
+def test_user_metrics_survive_a_batch_without_known_records(spark, scratch_dir):
+    landing, out, checkpoint = (os.path.join(scratch_dir, part) for part in ("landing", "out", "checkpoint"))
+    assert J.read_user_metrics(spark, out).count() == J.read_enriched(spark, out).count() == 0
+    waves = [["no log line"], [account(START, "u1")], ["x"], [account(START, "u1"), account(START, "u2")]]
+    for wave, lines in enumerate(waves):
+        rows = [("t", wave, i, None, line, dt.datetime(2026, 3, 2, wave, tzinfo=UTC)) for i, line in enumerate(lines)]
+        land(spark.createDataFrame(rows, BUS_SCHEMA), landing, "received_at")
+        J.start_user_metrics(bus_stream(spark, landing), lambda: client_file(spark), out, checkpoint).awaitTermination()
+    counts = J.read_user_metrics(spark, out).where("mask = '11111'").collect()
+    assert sorted((str(r.event_date), r.users) for r in counts) == [("2026-03-01", 2), ("None", 2)]
+
+
+def hours(*counts):
+    return [dt.datetime(2026, 3, 2, tzinfo=UTC) + dt.timedelta(hours=h) for h in counts]
+
+
+@pytest.mark.parametrize("cuts", [[7], [1, 2, 3, 4, 5, 6, 7], [3, 7]])
+def test_cells_expire_and_late_records_prolong_them(spark, scratch_dir, cuts):
+    """However the stream is cut, and although it restarts at every cut."""
+    landing, out, checkpoint = (os.path.join(scratch_dir, part) for part in ("landing", "out", "checkpoint"))
+    # Written at 0 h, prolonged at 47 h and 94 h, expired at 142 h; brought back then with one user, once more at 400 h.
+    lines = [account(START + 60 * i, u) for i, u in enumerate(["u1", "u2", "u1", "u3", "u3", "u1", "u4"])]
+    received = hours(0, 47, 94, 142, 143, 400, 401)
+    rows = [("t", 0, i, None, line, at) for i, (line, at) in enumerate(zip(lines, received))]
+    clients = parse_client_lines(client_file(spark), keep=["line_no"])
+    for first, last in zip([0, *cuts], cuts):
+        land(spark.createDataFrame(rows[first:last], BUS_SCHEMA), landing, "received_at")
+        lifetimes.start_cell_writes(bus_stream(spark, landing), clients, out, checkpoint).awaitTermination()
+    found = lifetimes.read_cell_lifetimes(spark, out)
+    assert found.count() == 15  # five masks
+    result = found.where("mask = '10000'").orderBy("opened_at").select("opened_at", "expires_at", "users").collect()
+    utc = lambda t: t.astimezone(UTC)
+    assert [(utc(r[0]), utc(r[1]), r[2]) for r in result] == list(zip(hours(0, 142, 400), hours(142, 191, 449), [2, 1, 2]))
+    state = spark.read.format("statestore").load(checkpoint)
+    spans = {r[0] for r in state.select("key.window.start").distinct().collect()}
+    assert len(cuts) < 7 or len(spans) == 1  # expired cells have left the live state

@@ -7,13 +7,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keycube.operators import metrics as M
 from keycube.sources.bus import BUS_SCHEMA
 from keycube.sources.clients import CLIENT_FILE_SCHEMA, parse_client_lines
-from keycube.streaming import batches, lifetimes
+from keycube.streaming import batches, lifetimes, positions
 from keycube.streaming import jobs as J
 from keycube.streaming.replay import land, waves
 from keycube.streaming.sources import bus_stream
@@ -76,13 +76,13 @@ def test_union_keeps_every_record(spark, landing, scratch_dir):
 
 
 def test_running_totals_count_late_records(spark, landing, scratch_dir):
-    days = J.read_latest(spark, run(landing, J.start_daily_window, scratch_dir, "days"), ["event_date", "rec_type"])
+    days = J.read_daily_window(spark, run(landing, J.start_daily_window, scratch_dir, "days"))
     assert sorted((r.event_date.day, r.rec_type, r.records) for r in days.collect()) == [(1, "2", 1), (1, "3", 2), (2, "2", 1)]
 
 
 def test_revenue_counts_late_records(spark, landing, scratch_dir):
     out = run(landing, J.start_payment_totals, scratch_dir, "revenue")
-    totals = J.read_latest(spark, out, M.PAYMENT_CELL).where("event_date is null and mask = '1000000'").collect()
+    totals = J.read_payment_totals(spark, out).where("event_date is null and mask = '1000000'").collect()
     assert [float(r.revenue) for r in totals] == [3.5]
 
 
@@ -112,6 +112,35 @@ def test_intake_stays_within_the_cap(spark, scratch_dir):
     assert sum(taken) == 12_000 and max(taken) <= 2000
 
 
+def test_intervals_equal_a_set():
+    rng = np.random.default_rng(1)
+    for _ in range(50):
+        starts = stops = np.empty(0, np.int64)
+        seen = set()
+        for _ in range(8):
+            points = np.unique(rng.integers(0, 60, rng.integers(0, 15)))
+            assert positions.contained(starts, stops, points).tolist() == [p in seen for p in points.tolist()]
+            starts, stops = positions.add_points(starts, stops, points)
+            seen |= set(points.tolist())
+            assert [x for a, b in zip(starts, stops) for x in range(a, b)] == sorted(seen)
+            assert (starts[1:] > stops[:-1]).all()
+
+
+def test_state_grows_with_gaps_and_not_with_records(spark, scratch_dir):
+    landing, out, checkpoint = (os.path.join(scratch_dir, part) for part in ("landing", "out", "checkpoint"))
+    rows = spark.range(70_000).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.lit(None).cast("string").alias("kafka_key"),
+        F.lit(account(START, "u1")).alias("line"), F.lit(START).cast("timestamp").alias("received_at"))
+    late = F.col("kafka_offset").isin(5, 40_000)
+    copies = late | (F.col("kafka_offset") % 7 == 0)
+    for part, records in ((rows.where(~late), 69_998), (rows.where(copies), 70_000)):
+        land(part, landing, "kafka_offset")
+        J.start_daily_window(bus_stream(spark, landing), out, checkpoint).awaitTermination()
+        assert J.read_daily_window(spark, out).first().records == records
+    state = spark.read.format("statestore").load(checkpoint).select("key.block", "value.groupState.starts", "value.groupState.stops")
+    assert sorted(tuple(r) for r in state.collect()) == [(0, [0], [65_536]), (1, [65_536], [70_000])]
+
+
 def test_waves_cover_all_rows(spark):
     df = spark.createDataFrame([(i,) for i in [None, 5, 5, 5, 9, 1, 2]], "o int")
     parts = [sorted(str(r.o) for r in part.collect()) for part in waves(df, "o")]

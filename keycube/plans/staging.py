@@ -10,7 +10,9 @@ only once, and later stages read many small files in parallel.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,16 @@ def staged_records(spark: SparkSession, path: str) -> DataFrame:
 
 def staged_rejects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("status") == "reject").select(*REJECT_COLUMNS)
+
+
+def write_together(tables: dict[str, DataFrame]) -> None:
+    """Write independent tables, by path, at the same time: while the last
+    tasks of one are running, the free cores work on another."""
+    def write(path: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(path)
+
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        spark = next(iter(tables.values())).sparkSession if tables else None
+        jobs = [pool.submit(inheritable_thread_target(spark)(write), path, df) for path, df in tables.items()]
+        for job in jobs:
+            job.result()

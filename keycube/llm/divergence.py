@@ -67,12 +67,11 @@ def class_counts(text: str) -> np.ndarray:
     return np.bincount(_class_of_code()[np.minimum(codes, 0xFFFF)], minlength=len(CLASSES) + 1)
 
 
-def word_counts(text: str, place: dict[str, int]) -> np.ndarray:
-    """How often each word of ``place`` occurs, and last all other words."""
-    counts = np.zeros(len(place) + 1, np.int64)
-    for word, n in Counter(_WORD.findall(text.lower())).items():
-        counts[place.get(word, -1)] += n
-    return counts
+def word_counts(words: Counter, place: dict[str, int]) -> np.ndarray:
+    """How often each word of ``place`` occurs, in its order, and last all
+    other words."""
+    counts = [words.get(word, 0) for word in place]
+    return np.array([*counts, words.total() - sum(counts)])
 
 
 def distance(counts: np.ndarray, reference: np.ndarray) -> float:
@@ -81,10 +80,11 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     n = counts.sum()
     shares = counts / n
     middle = (shares + reference) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        parts = [np.where(p > 0, p * np.log2(p / middle), 0).sum() for p in (shares, reference)]
+    both = np.concatenate([shares, reference])
+    held = both > 0
+    parts = both[held] @ np.log2(both[held] / np.concatenate([middle, middle])[held])
     chance = (np.count_nonzero(reference) - 1) / (8 * np.log(2) * n)
-    return float(np.sqrt(max(0.0, sum(parts) / 2 - chance)))
+    return max(0.0, parts / 2 - chance) ** 0.5
 
 
 @dataclass
@@ -140,7 +140,9 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 if lang in common:
-                    counts = np.concatenate([class_counts(text.as_py()), word_counts(text.as_py(), common[lang])])
+                    text = text.as_py()
+                    words = Counter(_WORD.findall(text.lower()))
+                    counts = np.concatenate([class_counts(text), word_counts(words, common[lang])])
                     totals[lang] = totals.get(lang, 0) + counts
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.list_(pa.int64()))], ["lang", "counts"])
@@ -163,9 +165,9 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[
 def divergence(text: str, known: list[Reference]) -> tuple[float | None, float | None]:
     """Distances (classes, words) from the reference that is nearest, each by
     its limit; none where the text is too short or nothing is known."""
-    classes, found = class_counts(text), []
+    classes, counted, found = class_counts(text), Counter(_WORD.findall(text.lower())), []
     for reference in known:
-        words = word_counts(text, reference.place)
+        words = word_counts(counted, reference.place)
         found.append((distance(classes, reference.classes) if len(text) >= MIN_CHARS else None,
                       distance(words, reference.words) if words.sum() >= MIN_WORDS else None))
     return min(found, key=lambda d: max((d[0] or 0) / CLASS_LIMIT, (d[1] or 0) / WORD_LIMIT), default=(None, None))

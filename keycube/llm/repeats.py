@@ -211,26 +211,21 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", int
         return (anchors(text.encode(), length)[1],) * 2
 
     shared = stage(held_earlier(texts, anchor_codes, buckets).select("doc", "code").distinct(), "shared_anchors")
-    crowded = shared.groupBy("code").count().where(F.col("count") > group_rows).select("code", F.lit(True).alias("crowded"))
-    by_text = (shared.join(crowded, "code", "left").groupBy(F.col("doc").alias("text_key"))
-               .agg(F.collect_set(F.when(F.col("crowded").isNull(), F.col("code"))).alias("codes"),
-                    F.collect_set(F.when(F.col("crowded"), F.col("code"))).alias("crowded")))
+    by_text = shared.groupBy(F.col("doc").alias("text_key")).agg(F.collect_set("code").alias("codes"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text_key, text, codes, crowded in zip(*batch.columns):
+            for text_key, text, codes in zip(*batch.columns):
                 data = text.as_py().encode()
                 at, own = anchors(data, length)
                 _, which, counts = np.unique(own, return_inverse=True, return_counts=True)
-                many = np.isin(own, np.array(crowded.as_py() or [], np.int64).view(np.uint64))
-                wanted = np.isin(own, np.array(codes.as_py() or [], np.int64).view(np.uint64)) | many | (counts[which] > 1)
+                wanted = np.isin(own, np.array(codes.as_py() or [], np.int64).view(np.uint64)) | (counts[which] > 1)
                 around: dict[tuple, list[int]] = {}
-                for a, code, hot in zip(at[wanted].tolist(), own[wanted].view(np.int64).tolist(), many[wanted].tolist()):
+                for a, code in zip(at[wanted].tolist(), own[wanted].view(np.int64).tolist()):
                     before, after = data[max(0, a - length + GRAM):a], data[a:a + length]
-                    around.setdefault((code, hot, before, after), []).append(a)
-                rows += [(code, text_key.as_py(), before, after, places, hot)
-                         for (code, hot, before, after), places in around.items()]
+                    around.setdefault((code, before, after), []).append(a)
+                rows += [(code, text_key.as_py(), before, after, places) for (code, before, after), places in around.items()]
                 if len(rows) >= 2000:
                     yield _contexts(rows)
                     rows = []
@@ -238,16 +233,18 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", int
 
     # One row per distinct text; a text with copies repeats as a whole.
     single = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    around = stage(single.join(by_text, "text_key", "left").select("text_key", "text", "codes", "crowded")
-                   .mapInArrow(surroundings, _CONTEXT + ", hot boolean"), "anchor_surroundings")
+    around = stage(single.join(by_text, "text_key", "left").select("text_key", "text", "codes")
+                   .mapInArrow(surroundings, _CONTEXT), "anchor_surroundings")
+    # Counted by surroundings, since a single text can hold a run very often.
+    crowded = around.groupBy("code").count().where(F.col("count") > group_rows).select("code")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = (around.where("not hot").select("code", "text_key", "before", "after", "places")
+    grouped = (around.join(crowded, "code", "left_anti").select("code", "text_key", "before", "after", "places")
                .repartition(partitions, "code").sortWithinPartitions("code", "after")
                .mapInArrow(_group_reach(length), "text_key long, starts array<bigint>, stops array<bigint>"))
     copied = (texts.select("text_key", F.octet_length("text").cast("long").alias("n")).groupBy("text_key")
               .agg(F.count("*").alias("copies"), F.max("n").alias("n")).where("copies > 1")
               .select("text_key", F.array(F.lit(0).cast("long")).alias("starts"), F.array("n").alias("stops")))
-    found = grouped.unionByName(_crowded_reach(around.where("hot").drop("hot"), length, buckets)).unionByName(copied)
+    found = grouped.unionByName(_crowded_reach(around.join(crowded, "code", "left_semi"), length, buckets)).unionByName(copied)
     joined = found.groupBy(F.col("text_key").alias(key)).agg(
         F.struct(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("stops")).alias("stops")).alias(spans))
 
@@ -264,10 +261,10 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", int
 
 
 def _contexts(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.bool_()]
-    columns = zip(*rows) if rows else [()] * 6
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    columns = zip(*rows) if rows else [()] * 5
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                      ["code", "text_key", "before", "after", "places", "hot"])
+                                      ["code", "text_key", "before", "after", "places"])
 
 
 def kept_bytes(text: str, spans: Column | str) -> Column:

@@ -42,6 +42,7 @@ from keycube.llm.staging import free_names, stage
 
 GRAM = 64
 GROUP_ROWS = 4_000
+MARKED_PARTS = 64
 # Bytes of a text looked at in one step.
 SEGMENT = 1 << 22
 
@@ -236,15 +237,19 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", int
     around = stage(single.join(by_text, "text_key", "left").select("text_key", "text", "codes")
                    .mapInArrow(surroundings, _CONTEXT), "anchor_surroundings")
     # Counted by surroundings, since a single text can hold a run very often.
-    crowded = around.groupBy("code").count().where(F.col("count") > group_rows).select("code")
+    # A run with a third of all occurrences is marked by many tasks.
+    part = F.pmod(F.xxhash64("text_key", F.element_at("places", 1)), F.lit(MARKED_PARTS)).cast("int")
+    crowded = (around.groupBy("code").count().where(F.col("count") > group_rows)
+               .select("code", F.explode(F.sequence(F.lit(0), F.lit(MARKED_PARTS - 1))).alias("part")))
+    around = around.withColumn("part", part)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = (around.join(crowded, "code", "left_anti").select("code", "text_key", "before", "after", "places")
+    grouped = (around.join(crowded, ["code", "part"], "left_anti").select("code", "text_key", "before", "after", "places")
                .repartition(partitions, "code").sortWithinPartitions("code", "after")
                .mapInArrow(_group_reach(length), "text_key long, starts array<bigint>, stops array<bigint>"))
     copied = (texts.select("text_key", F.octet_length("text").cast("long").alias("n")).groupBy("text_key")
               .agg(F.count("*").alias("copies"), F.max("n").alias("n")).where("copies > 1")
               .select("text_key", F.array(F.lit(0).cast("long")).alias("starts"), F.array("n").alias("stops")))
-    found = grouped.unionByName(_crowded_reach(around.join(crowded, "code", "left_semi"), length, buckets)).unionByName(copied)
+    found = grouped.unionByName(_crowded_reach(around.join(crowded, ["code", "part"], "left_semi").drop("part"), length, buckets)).unionByName(copied)
     joined = found.groupBy(F.col("text_key").alias(key)).agg(
         F.struct(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("stops")).alias("stops")).alias(spans))
 

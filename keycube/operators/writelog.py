@@ -16,10 +16,10 @@ accepted. For keys whose commands never move the expiry and never ``set``
 outcome follows from a few aggregates: the snapshot kind holds until the
 snapshot expiry, after which the first valid command fixes the kind for
 good. For keys that are only ``set``, the last write decides. The remaining
-keys go through a fold over small ``(seq, time, op, ttl)`` tuples. A ``set``
-makes everything before it irrelevant, so a key's log is cut at each of them
-and the segments, sorted by sequence, are replayed in parallel by one
-``mapInPandas`` loop per partition.
+keys go through a fold over small ``(seq, time, op, ttl)`` tuples, sorted by
+sequence, in one ``mapInPandas`` loop per partition. The log of a key with
+many commands is cut into segments that are replayed in parallel, each from
+the state in which the key reaches it (see ``segments``).
 
 Element level: the final elements of every live key come from aggregations
 over the accepted commands of its final generation: last write per hash
@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from keycube.functions.text import is_float_text
 from keycube.operators.ranking import bucketed_rank, running_max
+from keycube.operators.segments import first_states
 from keycube.session import ensure_checkpoint_dir
 
 # Kind written by each collection writer.
@@ -53,6 +54,8 @@ ALL_OPS = ("set", "hset", "zadd", "zincrby", "incrbyfloat", "sadd", "rpush", "lp
 
 KEY = ["db", "key"]
 MICROS = 1_000_000
+# Commands of one key that are replayed in one go, on average.
+SEGMENT_ROWS = 20_000
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("db", T.IntegerType()), T.StructField("key", T.StringType()),
@@ -62,6 +65,7 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("final_kind", T.StringType()), T.StructField("final_exp_us", T.LongType()),
     T.StructField("final_gen", T.LongType()),
 ])
+REPLAY_SCHEMA = T.StructType([*DECISION_SCHEMA.fields, T.StructField("segment", T.LongType())])
 
 
 def _op_kind(op: Column) -> Column:
@@ -101,22 +105,24 @@ def _decision_frame(cols: dict[str, list]) -> pd.DataFrame:
         "final_kind": cols["final_kind"],
         "final_exp_us": pd.array(cols["final_exp_us"], dtype="Int64"),
         "final_gen": pd.array(cols["final_gen"], dtype="Int64"),
+        "segment": pd.array(cols["segment"], dtype="Int64"),
     })
     return out
 
 
 def _fold_sorted(batches):
     """Replay every log segment of a partition whose rows arrive sorted by
-    (db, key, segment, seq), the snapshot state first (seq -1). State is
+    (db, key, segment, seq), the state at its start first (seq -1). State is
     carried across batch boundaries, so a segment may span batches; one Python
     loop serves the whole partition. A generation is numbered after the
-    command that created it, so numbers grow from segment to segment."""
-    names = [f.name for f in DECISION_SCHEMA.fields]
+    command that created it, so numbers grow from segment to segment; one
+    that began before the segment counts as 0."""
+    names = REPLAY_SCHEMA.names
     cols = {n: [] for n in names}
 
     def emit(db, key, seq, accepted, reason, gen, creates, fkind, fexp, fgen):
         for n, v in zip(names, (db, key, seq, accepted, reason, gen, creates, fkind, fexp,
-                                fgen)):
+                                fgen, cur[2])):
             cols[n].append(v)
 
     cur = None
@@ -187,24 +193,37 @@ def _by_key_sorted(df: DataFrame, order: list[str], key: list[str] = KEY) -> Dat
             .sortWithinPartitions(*key, *order).drop("_part"))
 
 
-def _fold_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
-    last_set = F.when(F.col("op") == "set", F.col("seq"))
-    cut = running_max(cmds, KEY, "seq", last_set, "segment")
-    dump_rows = dump_keys.select(
-        *KEY, F.lit(-1).cast("long").alias("segment"), F.lit(-1).cast("long").alias("seq"),
-        F.lit(None).cast("long").alias("t_us"), F.lit(None).cast("string").alias("op"),
-        F.lit(0).alias("ttl_s"), F.lit(True).alias("num_ok"), "dump_kind", "dump_exp_us")
-    cmd_rows = cut.select(*KEY, F.coalesce("segment", F.lit(-1)).cast("long").alias("segment"), "seq",
-                          "t_us", "op", "ttl_s", "num_ok",
-                          F.lit(None).cast("string").alias("dump_kind"),
-                          F.lit(None).cast("long").alias("dump_exp_us"))
-    rows = _by_key_sorted(dump_rows.unionByName(cmd_rows), ["seq"], [*KEY, "segment"])
-    folded = rows.mapInPandas(_fold_sorted, DECISION_SCHEMA)
-    # Every segment reports a final state; the last generation's counts.
+def _fold_decisions(cmds: DataFrame, dump_keys: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    ensure_checkpoint_dir(cmds.sparkSession)
+    seq = F.col("seq").cast("double")
+    sizes = cmds.groupBy(*KEY).agg(F.min(seq).alias("_first"), F.max(seq).alias("_last"),
+                                   F.ceil(F.count("*") / segment_rows).alias("_parts"))
+    place = F.floor((seq - F.col("_first")) / (F.col("_last") - F.col("_first") + 1) * F.col("_parts"))
+    # Keys that are replayed whole have the one segment -1.
+    cut = cmds.join(sizes, KEY).withColumn("segment", F.when(F.col("_parts") == 1, F.lit(-1).cast("long"))
+                                           .otherwise(F.least(place, F.col("_parts") - 1)))
+    expiry = F.when((F.col("op") == "expire") | (F.col("op").isin(*TTL_OPS) & (F.col("ttl_s") > 0)),
+                    F.col("t_us") + F.col("ttl_s").cast("long") * MICROS)
+    changes = cut.where("_parts > 1").select(
+        *KEY, "segment", "seq", "t_us", F.col("op_kind").alias("kind"), expiry.alias("expiry"),
+        F.col("num_ok").alias("usable"), (F.col("op") == "set").alias("replaces"))
+    whole, in_parts = (dump_keys.join(sizes.where(which), KEY, "left_semi") for which in ("_parts = 1", "_parts > 1"))
+    starts = (whole.withColumn("segment", F.lit(-1).cast("long")).unionByName(first_states(changes, in_parts))
+              .withColumn("seq", F.lit(-1).cast("long")))
+    rows = cut.select(*KEY, "segment", "seq", "t_us", "op", "ttl_s", "num_ok").unionByName(starts, allowMissingColumns=True)
+    # Computed once: generations and final states are read from it.
+    folded = (_by_key_sorted(rows, ["seq"], [*KEY, "segment"])
+              .mapInPandas(_fold_sorted, REPLAY_SCHEMA).checkpoint())
+    decisions = folded.where(F.col("seq").isNotNull())
+    # A generation may have begun in an earlier segment.
+    begun = running_max(decisions.where("segment >= 0"), KEY, "seq", F.when(F.col("creates"), F.col("gen")), "begun")
+    decisions = decisions.where("segment = -1").unionByName(
+        begun.withColumn("gen", F.when(F.col("accepted"), F.coalesce("begun", F.lit(0).cast("long")))).drop("begun")).drop("segment")
+    # Every segment reports a final state; the last one's counts.
     state = F.struct("final_kind", "final_exp_us")
     finals = (folded.where(F.col("seq").isNull()).groupBy(*KEY)
-              .agg(F.max_by(state, "final_gen").alias("_s"), F.max("final_gen").alias("final_gen")))
-    return folded.where(F.col("seq").isNotNull()).unionByName(
+              .agg(F.max_by(state, "segment").alias("_s"), F.max("final_gen").alias("final_gen")))
+    return decisions.unionByName(
         finals.select(*KEY, "_s.final_kind", "_s.final_exp_us", "final_gen"), allowMissingColumns=True)
 
 

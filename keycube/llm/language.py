@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from keycube.llm.samples import sample_texts
 
 UNKNOWN = "und"
-# Labelled texts per language that a model is fitted on, and bytes read of each.
+# Labelled texts per language that a model is fitted on. A text with more
+# characters than this gives passages from all over it.
 SAMPLE_ROWS = 400
-SAMPLE_BYTES = 4096
+SAMPLE_CHARS = 4096
 # Languages that a sample has room for.
 LANGUAGES = 100
 WINDOW = 128
@@ -162,7 +163,7 @@ def train(texts: list[str], languages: list[str], hidden: int = 8, steps: int =
     """Fit a network to labelled texts; languages count alike."""
     names = sorted(set(languages))
     net = ByteGru.start(names, hidden, seed)
-    cut = [_windows(np.frombuffer(t.encode()[:SAMPLE_BYTES], np.uint8)) for t in texts]
+    cut = [_windows(np.frombuffer(t.encode(), np.uint8)) for t in texts]
     whole = [c[:, n == WINDOW] if (n == WINDOW).any() else np.resize(c[:n[0], :1], (WINDOW, 1)) for c, n in cut if len(n)]
     labels = np.repeat([names.index(y) for y, (_, n) in zip(languages, cut) if len(n)], [w.shape[1] for w in whole])
     if len(names) < 2 or not whole:
@@ -184,9 +185,13 @@ def fit(docs: DataFrame, language: str = "lang", id_col: str = "doc_id", text: s
         rows: int = SAMPLE_ROWS) -> ByteGru:
     """A network from a bounded sample of labelled texts of each language."""
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(id_col, F.col(language).alias("y"))
-    order = W.partitionBy("y").orderBy(F.xxhash64(id_col), id_col)
-    chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
-    sample = sample_texts(docs, chosen, LANGUAGES * rows, id_col, text)
+    # The first ids by hash are chosen. Only about eight times as many are ordered, however common a language is.
+    hashed = F.xxhash64(id_col)
+    ids = labelled.groupBy("y").agg(F.approx_count_distinct(id_col).alias("ids"))
+    first = labelled.join(ids, "y").where((hashed / 2.0 ** 64 + 0.5) * F.col("ids") <= 8 * rows).select(id_col, "y").distinct()
+    order = W.partitionBy("y").orderBy(hashed, id_col)
+    chosen = first.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n")
+    sample = sample_texts(docs, chosen, LANGUAGES * rows, id_col, text, chars=SAMPLE_CHARS)
     return train([r.t or "" for r in sample], [r.y for r in sample])
 
 

@@ -200,7 +200,8 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, recall: float =
     v_type = table.schema[vector].dataType.simpleString()
     placed = stage(candidates.mapInArrow(with_leaf, f"id long, v {v_type}, leaf long"), "vector_leaves")
     # One row per leaf, and the sample bounds the leaves.
-    cells = {r.leaf: -(-r["count"] // CELL_ROWS) for r in placed.groupBy("leaf").count().collect()}
+    sizes = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}
+    cells = {leaf: -(-size // CELL_ROWS) for leaf, size in sizes.items()}
     tests = queries.orderBy(*by_hash).limit(CALIBRATION_ROWS).collect()
     visits = _calibrate(tree, placed, tests, k, recall) if tests else 1
 
@@ -208,7 +209,11 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, recall: float =
         for batch in batches:
             rows, leaves, parts = [], [], []
             for i, query in enumerate(_matrix(batch["v"]) if len(batch) else []):
-                for _, leaf in zip(range(visits), tree.best_bins(query)):
+                met = 0
+                for visited, leaf in enumerate(tree.best_bins(query)):
+                    if visited >= visits and met > k:  # the query itself may be among them
+                        break
+                    met += sizes.get(leaf, 0)
                     for part in range(cells.get(leaf, 0)):
                         rows.append(i), leaves.append(leaf), parts.append(part)
             sent = batch.take(pa.array(rows, pa.int64()))

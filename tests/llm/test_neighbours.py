@@ -49,3 +49,14 @@ def test_search_visits_every_leaf_once():
     tree = grow_tree(np.random.default_rng(0).normal(size=(2000, 4)))
     order = list(tree.best_bins(np.ones(4)))
     assert len(order) > 20 and sorted(order) == list(range(len(order)))
+
+
+def test_lonely_vectors_find_as_many_neighbours(spark):
+    """Leaves around outliers hold few vectors, so their queries visit more."""
+    rng = np.random.default_rng(8)
+    crowds = np.concatenate([rng.normal(0, 0.01, (600, 8)) + 5 * np.eye(8)[i] for i in range(3)])
+    lonely = np.repeat(-40 * np.eye(8), 3, axis=0) + rng.normal(0, 0.01, (24, 8))
+    rows = list(enumerate(np.concatenate([crowds, lonely]).tolist()))
+    found = nearest_neighbours(frame(spark, rows), lambda i: (i % 20 == 0) | (i >= len(crowds)), k=20, recall=0.5).collect()
+    asked = {i for i, _ in rows if i % 20 == 0 or i >= len(crowds)}
+    assert {q: sum(r.query_id == q for r in found) for q in asked} == dict.fromkeys(asked, 20)

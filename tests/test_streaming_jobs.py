@@ -112,6 +112,18 @@ def test_intake_stays_within_the_cap(spark, scratch_dir):
     assert sum(taken) == 12_000 and max(taken) <= 2000
 
 
+def test_intake_counts_copies_once_and_keeps_no_state(spark, landing, scratch_dir):
+    """Keeping state would make each micro-batch longer than its interval."""
+    out, checkpoint = (os.path.join(scratch_dir, n) for n in ("out", "checkpoint"))
+    for wave in (0, 1):
+        query = J.start_rate_report(landing(wave), out, checkpoint)
+        query.processAllAvailable()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        query.stop()
+    taken = [(r.batch_id, r.records) for r in J.read_rate_report(spark, out).orderBy("batch_id").collect()]
+    assert [b for b, _ in taken] == list(range(len(taken))) and sum(n for _, n in taken) == 4
+
+
 def test_intervals_equal_a_set():
     rng = np.random.default_rng(1)
     for _ in range(50):

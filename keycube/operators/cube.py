@@ -9,7 +9,8 @@ the rows, never by adding daily counts.
 
 ``expand_cells`` sends each row to one cell per mask and period with a single
 ``explode`` over a literal array (no Python), so several metric families can
-share one pass: each row picks the array of its own metric. Aggregations on
+share one pass: each row picks the array of its own metric. The array only says
+what a cell keeps, so that it is a constant and not built again for every row. Aggregations on
 the expanded rows combine map-side before their shuffle, and a cell that
 holds a large share of all rows is spread over many tasks in the first
 (cell, item) aggregation.
@@ -55,17 +56,11 @@ COIN_FAMILY = Family(("platform", "game"), ("10", "11"))
 PERIODS = ("daily", "all_time")
 
 
-def _cell_struct(family: Family, mask: str, out_dims: list[str], daily: bool) -> Column:
-    kept = {d for d, bit in zip(family.dims, mask) if bit == "1"}
-    date = F.col("event_date") if daily else F.lit(None).cast("date")
-    return F.struct(
-        F.lit(mask).alias("mask"),
-        date.alias("event_date"),
-        *[(F.col(d) if d in kept else F.lit(None).cast("string")).alias(d) for d in out_dims])
-
-
 def cell_array(family: Family, out_dims: list[str], periods=PERIODS) -> Column:
-    return F.array(*[_cell_struct(family, m, out_dims, p == "daily")
+    """What a row's cells keep of it: a constant, the same for all rows."""
+    keeps = lambda mask: {d for d, bit in zip(family.dims, mask) if bit == "1"}
+    return F.array(*[F.struct(F.lit(m).alias("mask"), F.lit(p == "daily").alias("event_date"),
+                              *[F.lit(d in keeps(m)).alias(d) for d in out_dims])
                      for m in family.masks for p in periods])
 
 
@@ -87,8 +82,11 @@ def expand_cells(rows: DataFrame, families: dict[str, Family] | Family, out_dims
             a = cell_array(family, out_dims, periods)
             arr = F.when(cond, a) if arr is None else arr.when(cond, a)
     carry = [c for c in carry if c not in ("mask", "event_date", *out_dims)]
-    return (rows.select(*carry, F.explode(arr).alias("_cell"))
-            .select(*carry, "_cell.*"))
+    # Cells of all families may name dimensions that the rows lack.
+    held = [c for c in ("event_date", *out_dims) if c in rows.columns]
+    kept = lambda c: F.when(F.col(f"_cell.{c}"), F.col(c)) if c in held else F.lit(None).cast("string")
+    return (rows.select(*carry, *held, F.explode(arr).alias("_cell"))
+            .select(*carry, "_cell.mask", *[kept(c).alias(c) for c in ("event_date", *out_dims)]))
 
 
 def distinct_members(expanded: DataFrame, cell: list[str], item: str) -> DataFrame:

@@ -119,16 +119,15 @@ def live_user_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_key(metric_families: dict, codes: dict[str, str]):
     """Cell name of the legacy store layout: code + mask, then per family
     dimension ``_value`` or ``_-1`` when rolled up."""
-    expr = None
-    for metric, family in metric_families.items():
-        parts = [F.lit(codes[metric]), F.col("mask")]
-        for i, d in enumerate(family.dims):
-            kept = F.substring("mask", i + 1, 1) == "1"
-            parts += [F.lit("_"), F.when(kept, F.col(d)).otherwise(F.lit("-1"))]
-        cond = F.col("metric") == metric
-        key = F.concat(*parts)
-        expr = F.when(cond, key) if expr is None else expr.when(cond, key)
-    return expr
+    code = F.coalesce(*[F.when(F.col("metric") == m, F.lit(codes[m])) for m in metric_families])
+    key = []
+    for family in dict.fromkeys(metric_families.values()):
+        kept = lambda i: F.substring("mask", i + 1, 1) == "1"
+        parts = [F.lit("_") if k % 2 == 0 else F.when(kept(k // 2), F.col(family.dims[k // 2])).otherwise(F.lit("-1"))
+                 for k in range(2 * len(family.dims))]
+        of_family = F.col("metric").isin(*[m for m, f in metric_families.items() if f == family])
+        key.append(F.when(of_family, F.concat(code, "mask", *parts)))
+    return F.coalesce(*key)
 
 
 def legacy_db():
@@ -163,8 +162,9 @@ def legacy_cell_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell members in the legacy store layout: sets per day-of-month database
     plus the all-time database, with a 48-hour expiry, written into a keyspace
     table."""
-    cells = M.user_cells(_enriched(spark, tables_dir, extra=["received_at"]),
-                         carry=["received_at"])
+    seen = (_enriched(spark, tables_dir, extra=["received_at"]).groupBy("metric", "event_date", *M.USER_DIMS, "user_id")
+            .agg(F.max("received_at").alias("received_at")))
+    cells = M.user_cells(seen, carry=["received_at"])
     keyed = cells.select(legacy_db().alias("db"),
                          legacy_key(M.USER_METRICS, M.LEGACY_CODES).alias("key"),
                          F.col("user_id").alias("field"), "received_at")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from keycube.operators.cube import PAYMENT_FAMILY, cell_array
 from keycube.operators.ranking import bucketed_rank, value_bucket
 from keycube.plans.tables import spread_single_split
 from keycube.sources.clients import CLIENT_FILE_SCHEMA
@@ -41,3 +42,10 @@ def test_ranks_of_sparse_ids_use_few_buckets(spark):
     assert df.select(value_bucket(df, "id", 64)).distinct().count() <= 65
     ranked = bucketed_rank(df, ["g"], "id", buckets=64).orderBy("rank").collect()
     assert [(r["rank"], r.id) for r in ranked] == list(enumerate(sorted(ids)))
+
+
+def test_what_cells_keep_is_the_same_for_all_rows(spark):
+    """Without any column of a row, so that it is not built again for each."""
+    cells = spark.range(1).select(cell_array(PAYMENT_FAMILY, list(PAYMENT_FAMILY.dims)).alias("c")).first().c
+    assert len(cells) == 40 and sum(c.event_date for c in cells) == 20
+    assert all("".join(str(int(c[d])) for d in PAYMENT_FAMILY.dims) == c.mask for c in cells)

@@ -81,17 +81,17 @@ def global_positions(documents: DataFrame, text: str = "text", doc: str = "doc_i
     joined to the documents (one row each) before tokenising, so tokens are
     never shuffled to meet their offset."""
     docs = documents.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
-    with_offset = docs.join(doc_offsets(docs), "doc_id")
+    # Texts are put in order, and not their many tokens.
+    with_offset = docs.join(doc_offsets(docs), "doc_id").sortWithinPartitions("offset")
     toks = tokens(with_offset, carry=["offset"])
     return toks.withColumn("pos", (F.col("offset") + F.col("idx")).cast("long")).drop("offset")
 
 
 def word_count_elements(documents: DataFrame, db: int = 0, hash_key: str = "wc:hash",
-                        zset_key: str = "wc:zset", set_key: str = "wc:set",
-                        list_key: str = "wc:list") -> DataFrame:
-    """Word counts as all five collection kinds, in element-table rows: a
-    string per word (its count as text), a hash and a zset of counts, a set
-    of words, and a list holding every token in document order."""
+                        zset_key: str = "wc:zset", set_key: str = "wc:set") -> DataFrame:
+    """Word counts as four collection kinds, in element-table rows: a string
+    per word (its count as text), a hash and a zset of counts, and a set of
+    words."""
     counts = word_counts(tokens(documents))
     d = F.lit(db).cast("int")
     none_s, none_l, none_d = (F.lit(None).cast("string"), F.lit(None).cast("long"),
@@ -110,11 +110,16 @@ def word_count_elements(documents: DataFrame, db: int = 0, hash_key: str = "wc:h
     sets = counts.select(d.alias("db"), F.lit(set_key).alias("key"), F.lit("set").alias("kind"),
                          F.col("word").alias("field"), none_l.alias("pos"), none_s.alias("value"),
                          none_d.alias("score"), none_t.alias("expire_at"))
-    lists = global_positions(documents).select(
-        d.alias("db"), F.lit(list_key).alias("key"), F.lit("list").alias("kind"),
-        none_s.alias("field"), "pos", F.col("word").alias("value"), none_d.alias("score"),
-        none_t.alias("expire_at"))
-    return strings.unionByName(hashes).unionByName(zsets).unionByName(sets).unionByName(lists)
+    return strings.unionByName(hashes).unionByName(zsets).unionByName(sets)
+
+
+def token_list_elements(documents: DataFrame, db: int = 0, list_key: str = "wc:list") -> DataFrame:
+    """A list holding every token in document order, in element-table rows
+    that are in order within each task."""
+    return global_positions(documents).select(
+        F.lit(db).cast("int").alias("db"), F.lit(list_key).alias("key"), F.lit("list").alias("kind"),
+        F.lit(None).cast("string").alias("field"), "pos", F.col("word").alias("value"),
+        F.lit(None).cast("double").alias("score"), F.lit(None).cast("timestamp").alias("expire_at"))
 
 
 def per_doc_zset_elements(toks: DataFrame, db: int = 2, prefix: str = "doc:") -> DataFrame:

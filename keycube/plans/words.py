@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keycube.operators import words as W
 from keycube.plans import tables
 from keycube.session import new_run_dir
-from keycube.sources.keyspace import read_elements, write_elements
+from keycube.sources.keyspace import read_elements, write_elements, write_ordered
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def word_count_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts stored as all five collection kinds, then read back from
     the written element table."""
     path = os.path.join(new_run_dir(spark, "word_count_collections"), "elements")
-    write_elements(W.word_count_elements(tables.documents(spark, tables_dir)), path)
+    documents = tables.documents(spark, tables_dir)
+    write_elements(W.word_count_elements(documents), path)
+    write_ordered(W.token_list_elements(documents), path, "list")
     return read_elements(spark, path).select("kind", "key", "field", "pos", "value", "score")
 
 

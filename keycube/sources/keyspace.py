@@ -62,3 +62,10 @@ def write_elements(elements: DataFrame, path: str) -> None:
     (elements.select(*ELEMENT_COLUMNS)
      .sortWithinPartitions("kind", "db", "key", "field", "pos")
      .write.mode("errorifexists").partitionBy("kind").parquet(path))
+
+
+def write_ordered(elements: DataFrame, path: str, kind: str) -> None:
+    """Add the elements of one kind to a stored table that has none of it yet.
+    They must come in order within each task, so that nothing is sorted."""
+    columns = [c for c in ELEMENT_COLUMNS if c != "kind"]
+    elements.select(*columns).write.mode("errorifexists").parquet(f"{path}/kind={kind}")

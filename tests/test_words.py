@@ -51,3 +51,11 @@ def test_global_positions_dense(spark):
                                                    .alias("n")).collect()}
     for doc_id, text in [(r.doc_id, r.text) for r in docs.collect()]:
         assert counts[doc_id] == len([t for t in re.split(r"[^A-Za-z0-9_]+", text or "") if t])
+
+
+def test_token_lists_come_in_order_within_each_task(spark):
+    """They are stored without sorting their tokens."""
+    docs = spark.range(400).select((F.col("id") * 37 % 400).alias("doc_id"), F.lit("b a, c").alias("text")).repartition(5)
+    tasks = W.token_list_elements(docs).groupBy(F.spark_partition_id()).agg(F.collect_list("pos").alias("pos")).collect()
+    assert all(t.pos == sorted(t.pos) for t in tasks)
+    assert sorted(p for t in tasks for p in t.pos) == list(range(1200))

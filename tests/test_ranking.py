@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keycube.operators.ranking import bucketed_rank, running_max
+from keycube.operators.ranking import bucketed_rank, running_max, spread_numbers
 
 LEAST, MOST = -2**63, 2**63 - 1
 ORDERS = {"dense with outliers": [*range(5000), LEAST, 2**62, MOST], "clusters": [c * 10**15 + i for c in range(5) for i in range(300)],
@@ -33,3 +33,12 @@ def test_running_max(spark):
         most = v if most is None else most if v is None else max(most, v)
         expected[o] = most
     assert {r.o: r.m for r in running_max(df, ["g"], "o", F.col("v"), "m").collect()} == expected
+
+
+def test_numbers_have_no_gaps_in_small_and_in_cut_groups(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 2000, -1).otherwise(F.col("id") % 300).alias("g"), "id",
+                                    F.xxhash64("id").alias("hash"))
+    numbered = spread_numbers(rows, ["g"], "hash", "n", tie="id", part_rows=300)
+    found = numbered.groupBy("g").agg(F.sort_array(F.collect_list("n")).alias("n")).collect()
+    assert len(found) == 301 and all(r.n == list(range(len(r.n))) for r in found)
+    assert {len(r.n) for r in found if r.g == -1} == {2000}

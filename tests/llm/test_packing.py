@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keycube.llm import packing
@@ -59,6 +60,19 @@ def test_words_in_a_row_equal_the_whole_text(tokenizer_file):
         assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_known_whatever_their_case_and_marks(tokenizer_file, monkeypatch):
+    """Most new words of a corpus are known ones in another guise."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    texts = ["Thing, thing\nthing. THING", None, "", "a.. b., A.B it's. É. Éa, İ. İ ﬁ. .", "don't, x1. <|endoftext|>."]
+    expected = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(texts))] == expected
+    assert [w for w in tokenizer.known if w.lower().startswith("thing")] == ["thing"]
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    for _ in range(2):
+        assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(texts))] == expected
+
+
 def test_documents_come_back_whole(spark, tokenizer_file):
     rows = [(i, f"Some words number {i}. " * (i * 7 % 90), 1) for i in range(60)] + [(3, None, 1), (None, "", 1), (4, "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, shard int")

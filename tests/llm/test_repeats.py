@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from keycube.llm.codes import held_earlier
 from keycube.llm.repeats import anchors, kept_bytes, repeat_reach, repeated_strings
 
 
@@ -45,6 +47,14 @@ def test_each_string_holds_an_anchor_chosen_by_its_content():
     assert len(anchors(data[:99], 100)[0]) == 0
 
 
+def test_common_codes_are_sent_once(spark):
+    """However many documents hold them."""
+    docs = spark.range(60).selectExpr("id", "array(7, 1000 + id div 2) AS codes")
+    found = held_earlier(docs, lambda codes: (np.array(codes, np.uint64),) * 2, 256, common=2).collect()
+    assert [r.code for r in found if r.doc is None] == [7]
+    assert sorted((r.code, r.doc) for r in found if r.doc is not None) == [(1000 + i // 2, i) for i in range(60)]
+
+
 @pytest.mark.parametrize("group_rows", [20_000, 2])
 def test_spans_equal_plain_strings(spark, group_rows):
     rng = random.Random(6)

@@ -178,6 +178,13 @@ def test_user_metrics_survive_a_batch_without_known_records(spark, scratch_dir):
     assert sorted((str(r.event_date), r.users) for r in counts) == [("2026-03-01", 2), ("None", 2)]
 
 
+def test_user_metrics_read_each_line_once(spark, landing, scratch_dir):
+    out, checkpoint = (os.path.join(scratch_dir, part) for part in ("out", "checkpoint"))
+    query = J.start_user_metrics(landing(0), lambda: client_file(spark), out, checkpoint)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
 def hours(*counts):
     return [dt.datetime(2026, 3, 2, tzinfo=UTC) + dt.timedelta(hours=h) for h in counts]
 

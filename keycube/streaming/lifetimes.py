@@ -4,14 +4,15 @@ A daily cell lives in the store until ``DAILY_CELL_TTL_SECONDS`` after its last
 write; a later write opens it again, empty. A late record can therefore prolong
 a cell, or bring it back with only part of its users.
 
-The stream keeps, for every cell, user and span of receipt as long as that
-lifetime, the first and the last write. Two writes of one span are never a
-lifetime apart, so nothing is lost by keeping no more, and a cell with a third
-of all records is spread over its users. Spans leave the state store once no
-write that could belong to them is expected, which is also when cells that
-nobody wrote to have expired. What changed is appended to a table, from which
-lifetimes are read: spans are joined to lifetimes where less than a lifetime
-lies between them.
+The stream keeps, for every finest cell (all dimensions of a record), user and
+span of receipt as long as that lifetime, the first and the last write. Two
+writes of one span are never a lifetime apart, so nothing is lost by keeping no
+more, and a cell with a third of all records is spread over its users. Spans
+leave the state store once no write that could belong to them is expected,
+which is also when cells that nobody wrote to have expired. What changed is
+appended to a table, from which lifetimes are read: finest cells are rolled up
+to all cells that they are part of, and spans are joined to lifetimes where less
+than a lifetime lies between them.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ def start_cell_writes(bus: DataFrame, clients: DataFrame, out_dir: str, checkpoi
     records = parse_log(bus, columns=columns, where=live_metric_records(), dedupe=False)
     enriched = (enrich(records, clients).withColumn("metric", M.user_metric_name())
                 .where(F.col("event_date").isNotNull()).withWatermark("received_at", disorder))
-    cells = expand_cells(enriched, M.USER_METRICS, M.USER_DIMS, ["metric", "user_id", "received_at"], periods=("daily",))
-    writes = (cells.groupBy(F.window("received_at", f"{M.DAILY_CELL_TTL_SECONDS} seconds").alias("span"), *M.USER_CELL, "user_id")
+    span = F.window("received_at", f"{M.DAILY_CELL_TTL_SECONDS} seconds").alias("span")
+    writes = (enriched.groupBy(span, "metric", "event_date", *M.USER_DIMS, "user_id")
               .agg(F.min("received_at").alias("first_write"), F.max("received_at").alias("last_write")))
     return start_update(writes.withColumn("span", F.col("span.start")), out_dir, checkpoint_dir, trigger)
 
@@ -45,7 +46,8 @@ def start_cell_writes(bus: DataFrame, clients: DataFrame, out_dir: str, checkpoi
 def read_cell_lifetimes(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per lifetime of a daily cell: when it opened, when it expires
     or will expire, and the distinct users written to it meanwhile."""
-    writes = spark.read.parquet(out_dir)
+    writes = expand_cells(spark.read.parquet(out_dir), M.USER_METRICS, M.USER_DIMS,
+                          ["metric", "user_id", "span", "first_write", "last_write"], periods=("daily",))
     spans = writes.groupBy(*M.USER_CELL, "span").agg(F.min("first_write").alias("first_write"),
                                                      F.max("last_write").alias("last_write"))
     in_order = Window.partitionBy(*M.USER_CELL).orderBy("span")

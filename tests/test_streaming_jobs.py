@@ -209,3 +209,11 @@ def test_cells_expire_and_late_records_prolong_them(spark, scratch_dir, cuts):
     state = spark.read.format("statestore").load(checkpoint)
     spans = {r[0] for r in state.select("key.window.start").distinct().collect()}
     assert len(cuts) < 7 or len(spans) == 1  # expired cells have left the live state
+
+
+def test_live_state_holds_a_user_once_for_all_cells(spark, landing, scratch_dir):
+    out, checkpoint = (os.path.join(scratch_dir, part) for part in ("out", "checkpoint"))
+    clients = parse_client_lines(client_file(spark), keep=["line_no"])
+    lifetimes.start_cell_writes(landing(0), clients, out, checkpoint).awaitTermination()
+    assert spark.read.format("statestore").load(checkpoint).count() == 1
+    assert lifetimes.read_cell_lifetimes(spark, out).count() == 5

@@ -44,3 +44,11 @@ def test_text_keeps_its_white_space(spark):
     assert kept == {1: "a b c d e", 2: "x\n y  z", 3: None}
     assert drop_repeated_passages(docs.limit(0), 4).columns == docs.columns
     assert drop_repeated_passages(docs.limit(0), 4).count() == 0
+
+
+def test_passages_are_found_and_cut_by_one_python_process(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "x a b c d e y")], "doc_id long, text string")
+    cut = drop_repeated_passages(docs, 4)
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r.text for r in cut.collect()) == ["a b c d e", "x y"]

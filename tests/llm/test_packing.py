@@ -73,6 +73,15 @@ def test_words_are_known_whatever_their_case_and_marks(tokenizer_file, monkeypat
         assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(texts))] == expected
 
 
+def test_accented_words_are_known_whatever_their_case_and_marks(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    texts = ["Élan, élan ÉLAN. élan", "Straße. STRASSE, straße", "e\u0301lan E\u0301LAN. ÿ Ÿ. ×, ÷. x×y"]
+    expected = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(texts))] == expected
+    assert [w for w in tokenizer.known if w.lower().startswith(("é", "straß"))] == ["élan", "straße"]
+
+
 def test_documents_come_back_whole(spark, tokenizer_file):
     rows = [(i, f"Some words number {i}. " * (i * 7 % 90), 1) for i in range(60)] + [(3, None, 1), (None, "", 1), (4, "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, shard int")

@@ -247,13 +247,14 @@ def _simple_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
 
     Before the snapshot expiry the snapshot kind holds; from it on, the
     first command that would be accepted on an absent key creates the key
-    with its kind and no expiry, which then never changes."""
+    with its kind and no expiry, which then never changes; if all are
+    rejected, the key stays absent."""
     c = cmds.join(dump_keys, KEY, "left")
     in_snapshot = F.col("dump_kind").isNotNull() & (
         F.col("dump_exp_us").isNull() | (F.col("t_us") < F.col("dump_exp_us")))
     c = c.withColumn("_phase_a", in_snapshot)
-    creators = (c.where(~F.col("_phase_a") & F.col("num_ok"))
-                .groupBy(*KEY).agg(F.min_by(F.struct("seq", "op_kind"), "seq").alias("_cr")))
+    creators = (c.where(~F.col("_phase_a")).groupBy(*KEY)
+                .agg(F.min(F.when(F.col("num_ok"), F.struct("seq", "op_kind"))).alias("_cr"), F.lit(True).alias("_expired")))
     c = c.join(creators, KEY, "left")
     cr_seq, cr_kind = F.col("_cr.seq"), F.col("_cr.op_kind")
     live_kind = (F.when(F.col("_phase_a"), F.col("dump_kind"))
@@ -272,8 +273,8 @@ def _simple_decisions(cmds: DataFrame, dump_keys: DataFrame) -> DataFrame:
         *KEY, F.lit(None).cast("long").alias("seq"), F.lit(None).cast("boolean").alias("accepted"),
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("long").alias("gen"),
         F.lit(None).cast("boolean").alias("creates"),
-        F.when(cr_seq.isNotNull(), cr_kind).otherwise(F.col("dump_kind")).alias("final_kind"),
-        F.when(cr_seq.isNotNull(), F.lit(None).cast("long"))
+        F.when(F.col("_expired"), cr_kind).otherwise(F.col("dump_kind")).alias("final_kind"),
+        F.when(F.col("_expired"), F.lit(None).cast("long"))
          .otherwise(F.col("dump_exp_us")).alias("final_exp_us"),
         F.coalesce(cr_seq + 1, F.lit(0)).cast("long").alias("final_gen"))
     return decisions.unionByName(finals)

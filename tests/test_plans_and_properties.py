@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -60,6 +60,7 @@ OPS = ["hset", "zadd", "zincrby", "incrbyfloat", "sadd", "rpush", "lpush"]
                           st.integers(0, 50)), min_size=1, max_size=12),
        st.sampled_from([None, "string", "hash", "zset", "set", "list"]),
        st.sampled_from([None, 10, 30]))
+@example(cmds=[("zadd", "x", 10)], dump_kind="string", dump_exp_min=10)
 def test_aggregate_key_path_agrees_with_fold(spark, cmds, dump_kind, dump_exp_min):
     """Keys without set, expire or lifetime ttl: the aggregate path and the
     ordered replay reach the same decisions and final state."""
